@@ -33,7 +33,7 @@ def round_half_even_exact(x, places: int = 2) -> Column:
     to the correctly rounded decimal.
     """
     pattern = "0." + "0" * places if places > 0 else "0"
-    return F.format_number(_col(x), pattern).cast("double")
+    return F.call_function("format_number", _col(x), F.lit(pattern)).cast("double")
 
 
 def round_half_up(x, places: int = 2) -> Column:
