@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.numbers import round_half_up
-from meterline.functions.times import day_end, day_of, day_start, time_bucket
+from meterline.functions import times
+from meterline.functions.times import day_end, day_of, day_start
 from meterline.operators import aggregates, gapfill, joins, loading, normalize
 from meterline.plans import jobs, resume
 from meterline.schema import DAY, FINAL_COLUMNS, MEASURES, RAW_COLUMNS, READING_COLUMNS
@@ -163,8 +164,8 @@ def latest_before(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.latest_before(_raw(spark, data_dir), RANGE_FROM)
 
 
-def time_bucket_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _raw(spark, data_dir).select("id", time_bucket("timestamp").alias("bucket"))
+def time_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _raw(spark, data_dir).select("id", times.time_bucket("timestamp").alias("bucket"))
 
 
 def day_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
