@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 # '1_000', 'true', arrays) is not a number.
 NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
+# Characters trimmed from the ends of number text: space, tab, line feed,
+# vertical tab, form feed and carriage return.
+WHITESPACE = " \t\n\u000b\f\r"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -20,9 +24,10 @@ def safe_double(text) -> Column:
 
     Edge white space is ignored, as in ``' 2 '``.
     """
-    t = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+    t = F.trim(_col(text), F.lit(WHITESPACE))
     value = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    # Text like '1e999' overflows to infinity; finite values are kept.
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def round_half_even_exact(x, places: int = 2) -> Column:

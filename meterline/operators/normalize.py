@@ -41,12 +41,22 @@ def display_times(items: DataFrame) -> DataFrame:
     return items.select(*ITEM_KEY, parse_display_time("gio").alias("display_time"))
 
 
+def _numbers(items: DataFrame, keep: list[str]) -> DataFrame:
+    """Each numeric field converted once, as ``_n_<field>``, beside the ``keep`` columns.
+
+    Phase fields feed both a measure and a mean; converting them in their own
+    projection lets Catalyst evaluate each conversion once rather than inline it
+    into every expression that reads it.
+    """
+    return items.select(*keep, *[safe_double(f).alias(f"_n_{f}") for f in NUMERIC_FIELDS])
+
+
 def _renamed():
-    return [safe_double(DIRECT_FIELDS[m]).alias(m) for m in RENAMED]
+    return [F.col(f"_n_{DIRECT_FIELDS[m]}").alias(m) for m in RENAMED]
 
 
 def _means():
-    return [phase_mean(*[safe_double(f) for f in PHASE_MEANS[m]]).alias(m) for m in PHASE_MEANS]
+    return [phase_mean(*[F.col(f"_n_{f}") for f in PHASE_MEANS[m]]).alias(m) for m in PHASE_MEANS]
 
 
 def project_rename(items: DataFrame) -> DataFrame:
@@ -55,21 +65,21 @@ def project_rename(items: DataFrame) -> DataFrame:
     ``power_total`` is the meter's own total, never the sum of phases; energy
     registers are never multiplied.
     """
-    return items.select(*ITEM_KEY, *_renamed())
+    return _numbers(items, ITEM_KEY).select(*ITEM_KEY, *_renamed())
 
 
 def phase_average(items: DataFrame) -> DataFrame:
     """The four three-phase means, unrounded; null unless all three phases exist."""
-    return items.select(*ITEM_KEY, *_means())
+    return _numbers(items, ITEM_KEY).select(*ITEM_KEY, *_means())
 
 
 def unrounded_readings(items: DataFrame, keep_untimed: bool = False) -> DataFrame:
     """Items with a reading time, their 21 measures unrounded, plus identity and arrival."""
-    out = items.select(
-        "response_id", "position", "meter_id", "request_day", "fetched_at",
-        reading_time("ngaygio", "gio").alias("timestamp"),
-        *_renamed(), *_means(),
-    )
+    timed = items.select("response_id", "position", "meter_id", "request_day", "fetched_at",
+                         reading_time("ngaygio", "gio").alias("timestamp"), *NUMERIC_FIELDS)
+    out = _numbers(timed, ["response_id", "position", "meter_id", "request_day", "fetched_at", "timestamp"]) \
+        .select("response_id", "position", "meter_id", "request_day", "fetched_at", "timestamp",
+                *_renamed(), *_means())
     if not keep_untimed:
         out = out.where(F.col("timestamp").isNotNull())
     return out.select("response_id", "position", "meter_id", "request_day", "fetched_at",

@@ -53,7 +53,10 @@ def load_batch(spark: SparkSession, batch: DataFrame, raw_path: str, workspace:
 
     ``batch``: normalized rows with arrival columns. Among rows with one key the
     first arrival wins; keys already stored are skipped; stored rows never change.
+    The batch is staged once, so the landing is parsed once however many steps
+    read it.
     """
+    batch = _stage(batch.select(*READING_COLUMNS, *ARRIVAL), f"{workspace}/batch")
     raw = tables.read_raw(spark, raw_path)
     candidates = new_readings(batch, raw_for_span(raw, batch))
     staged = _stage(candidates.select(*READING_COLUMNS), f"{workspace}/new-readings")

@@ -23,6 +23,23 @@ def read_responses(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RESPONSE_SCHEMA).parquet(path)
 
 
+def spread_responses(responses: DataFrame) -> DataFrame:
+    """Hash-partition responses by ``response_id`` when they arrive in fewer splits
+    than the cluster has cores (a few large landing files).
+
+    Parsing is the costly step; spreading first parses in parallel, and since
+    copies of a response share its id, the de-duplication that follows finds
+    every copy in one partition and needs no second shuffle. With many input
+    splits the responses are parsed where they are read instead, and only the
+    pruned item rows are shuffled.
+    """
+    spark = responses.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if responses.rdd.getNumPartitions() < cores:
+        return responses.repartition(cores, "response_id")
+    return responses
+
+
 def parsed_items(responses: DataFrame) -> DataFrame:
     """The items array of each body, or null when the body is null, cut off or lacks it."""
     return responses.withColumn("_items", F.from_json("body", BODY_SCHEMA).getField("soLieu").getField("items"))
@@ -41,7 +58,7 @@ def payload_scan(responses: DataFrame, fields=ITEM_FIELDS) -> DataFrame:
     requested fields are shuffled, never the whole body.
     """
     items = (
-        parsed_items(responses)
+        parsed_items(spread_responses(responses))
         .select("response_id", "meter_id", "request_day", "fetched_at",
                 F.posexplode("_items").alias("position", "_item"))
         .select("response_id", F.col("position").cast("int").alias("position"),

@@ -52,7 +52,9 @@ def load_epoch(spark: SparkSession, responses: DataFrame, raw_path: str, state_p
     new_stage = f"{state_path}/new/epoch={int(epoch_id)}"
     append_stage = f"{state_path}/append/epoch={int(epoch_id)}"
     if not _exists(spark, f"{append_stage}/_SUCCESS"):
-        rows = normalize_readings(payload_scan(responses))
+        batch_stage = f"{state_path}/batch/epoch={int(epoch_id)}"
+        normalize_readings(payload_scan(responses)).write.mode("overwrite").parquet(batch_stage)
+        rows = spark.read.parquet(batch_stage)
         raw = tables.read_raw(spark, raw_path)
         fresh = new_readings(rows, raw_for_span(raw, rows))
         fresh.select(*READING_COLUMNS).write.mode("overwrite").parquet(new_stage)
