@@ -19,6 +19,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.functions.numbers import WHITESPACE
 from meterline.functions.times import as_date, day_of, ntz
 from meterline.operators import gapfill
 from meterline.operators.aggregates import load_counts
@@ -143,7 +144,7 @@ def repair_days(spark: SparkSession, repair_list: DataFrame, responses: DataFram
     workspace = workspace or tables.shared_workspace(spark)
     wanted = _stage(
         repair_list.where(F.col(DAY).isNotNull())
-        .select(F.upper(F.trim(F.col("meter_id"))).alias("meter_id"), DAY).distinct(),
+        .select(F.upper(F.trim(F.col("meter_id"), F.lit(WHITESPACE))).alias("meter_id"), DAY).distinct(),
         f"{workspace}/repair-list")
     keys = wanted.select("meter_id", F.col(DAY).alias("request_day"))
     items = payload_scan(responses).join(keys, ["meter_id", "request_day"], "left_semi")
