@@ -63,8 +63,7 @@ def load_batch(spark: SparkSession, batch: DataFrame, raw_path: str, workspace:
     staged = _stage(candidates.select(*READING_COLUMNS), f"{workspace}/new-readings")
     with_ids = assign_audit_columns(staged, tables.last_id(spark, raw_path), now)
     appended = _stage(raw_rows(with_ids), f"{workspace}/append")
-    tables._log_load(appended.agg(F.max("id").alias("max_id"), F.count(F.lit(1)).alias("n_rows")), raw_path)
-    tables.write_raw(appended, raw_path, mode="append")
+    tables.append_raw(appended, raw_path)
     return appended
 
 
@@ -122,7 +121,8 @@ def incremental_run(spark: SparkSession, responses: DataFrame, meters: DataFrame
     """
     workspace = workspace or tables.shared_workspace(spark)
     raw = tables.read_raw(spark, raw_path)
-    plan = _stage(resume_plan(meters, raw, today, start, lookback_days), f"{workspace}/plan")
+    cursors = tables.cursor_rows(spark, raw_path)
+    plan = _stage(resume_plan(meters, cursors, today, start, lookback_days), f"{workspace}/plan")
     items = _stage(meter_day_select(payload_scan(responses), plan), f"{workspace}/items")
     offered = normalize_readings(items)
     counts = _stage(load_counts(plan, items, offered, raw_for_span(raw, offered)), f"{workspace}/load-counts")

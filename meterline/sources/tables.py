@@ -21,10 +21,12 @@ from meterline.schema import DAY, FINAL_COLUMNS, FINAL_SCHEMA, RAW_COLUMNS, RAW_
 RAW_TABLE_SCHEMA = with_day(RAW_SCHEMA)
 FINAL_TABLE_SCHEMA = with_day(FINAL_SCHEMA)
 
-# Subfolder of a raw table holding one small row per append (its greatest id),
-# so the next load finds ``last_id`` without scanning the table. Spark's
-# partition discovery ignores names starting with an underscore.
+# Subfolders of a raw table holding small rows written at each append: the
+# greatest id appended, and each meter's newest timestamp appended. The next
+# load finds ``last_id``, and the next run each meter's cursor, without scanning
+# the table. Spark's partition discovery ignores names starting with an underscore.
 LOAD_LOG = "_load_log"
+CURSOR_LOG = "_cursor_log"
 
 
 def shared_workspace(spark: SparkSession) -> str:
@@ -40,9 +42,8 @@ def shared_workspace(spark: SparkSession) -> str:
             raise ValueError("set spark.checkpoint.dir to a shared folder for job workspaces")
         import tempfile
 
-        base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(base)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        base = spark.sparkContext.getCheckpointDir()
     return f"{base.rstrip('/')}/meterline-{uuid.uuid4().hex[:12]}"
 
 
@@ -88,32 +89,53 @@ def write_raw(rows: DataFrame, path: str, mode: str = "append") -> None:
 
 
 def init_raw_table(rows: DataFrame, path: str) -> None:
-    """Create a raw table at ``path`` from existing rows, and log its greatest id."""
+    """Create a raw table at ``path`` from existing rows, and log its ids and cursors."""
     write_raw(rows, path, mode="overwrite")
     spark = rows.sparkSession
-    stored = read_raw(spark, path)
-    _log_load(stored.agg(F.max("id").alias("max_id"), F.count(F.lit(1)).alias("n_rows")), path)
+    log_load(read_raw(spark, path), path)
 
 
-def _log_load(summary: DataFrame, path: str) -> None:
-    (summary.withColumn("logged_at", F.localtimestamp().cast("timestamp_ntz"))
+def log_load(rows: DataFrame, path: str) -> None:
+    """Record an append to the raw table at ``path``: its greatest id, and each
+    meter's newest timestamp. Written before the rows themselves, so a crash
+    in between can only leave an unused id range, never a reused one."""
+    (rows.agg(F.max("id").alias("max_id"), F.count(F.lit(1)).alias("n_rows"))
+     .withColumn("logged_at", F.localtimestamp().cast("timestamp_ntz"))
      .coalesce(1).write.mode("append").parquet(f"{path}/{LOAD_LOG}"))
+    (rows.groupBy("meter_id").agg(F.max("timestamp").alias("timestamp"))
+     .coalesce(1).write.mode("append").parquet(f"{path}/{CURSOR_LOG}"))
+
+
+def cursor_rows(spark: SparkSession, path: str) -> DataFrame:
+    """``meter_id, timestamp``: each meter's newest appended timestamp, from the
+    cursor log (a few rows per meter and run). It answers the same per-meter
+    maximum as the raw table, for planning runs without scanning raw. A table
+    without a cursor log is read itself."""
+    if not path_exists(spark, f"{path}/{CURSOR_LOG}"):
+        return read_raw(spark, path).select("meter_id", "timestamp")
+    return spark.read.parquet(f"{path}/{CURSOR_LOG}")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whichever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
 def last_id(spark: SparkSession, path: str) -> int:
     """The greatest id stored in a raw table, read from its load log (0 when empty)."""
-    try:
-        log = spark.read.parquet(f"{path}/{LOAD_LOG}")
-        value = log.agg(F.max("max_id")).first()[0]
-    except Exception:  # no log yet: fall back to the table itself
+    if path_exists(spark, f"{path}/{LOAD_LOG}"):
+        value = spark.read.parquet(f"{path}/{LOAD_LOG}").agg(F.max("max_id")).first()[0]
+    else:
         value = read_raw(spark, path).agg(F.max("id")).first()[0]
     return int(value or 0)
 
 
 def append_raw(rows: DataFrame, path: str) -> None:
-    """Append rows that already carry ``id`` and ``created_at``, then log the greatest id."""
+    """Append rows that already carry ``id`` and ``created_at``, logging them first."""
+    log_load(rows, path)
     write_raw(rows, path, mode="append")
-    _log_load(rows.agg(F.max("id").alias("max_id"), F.count(F.lit(1)).alias("n_rows")), path)
 
 
 def write_final(rows: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -21,7 +21,6 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterline.operators.loading import assign_audit_columns, new_readings, raw_for_span, raw_rows, rebuild_scope
 from meterline.operators.normalize import normalize_readings
@@ -31,11 +30,7 @@ from meterline.sources import tables
 from meterline.sources.landing import payload_scan
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+_exists = tables.path_exists
 
 
 def read_landing_stream(spark: SparkSession, landing_path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -61,8 +56,7 @@ def load_epoch(spark: SparkSession, responses: DataFrame, raw_path: str, state_p
         staged = spark.read.parquet(new_stage)
         with_ids = assign_audit_columns(staged, tables.last_id(spark, raw_path), now)
         raw_rows(with_ids).write.mode("overwrite").parquet(append_stage)
-        appended = spark.read.parquet(append_stage)
-        tables._log_load(appended.agg(F.max("id").alias("max_id"), F.count(F.lit(1)).alias("n_rows")), raw_path)
+        tables.log_load(spark.read.parquet(append_stage), raw_path)
     appended = spark.read.parquet(append_stage)
     raw = tables.read_raw(spark, raw_path)
     missing = appended.join(raw_for_span(raw, appended).select(*KEY), KEY, "left_anti")
