@@ -137,5 +137,5 @@ def as_date(value) -> _dt.date:
 
 
 def ntz(value) -> Column:
-    """A ``timestamp_ntz`` literal."""
-    return F.lit(as_datetime(value)).cast("timestamp_ntz")
+    """A ``timestamp_ntz`` literal, built from ISO text so no time zone is involved."""
+    return F.lit(as_datetime(value).isoformat(sep=" ")).cast("timestamp_ntz")

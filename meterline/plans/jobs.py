@@ -103,9 +103,10 @@ def rebuild_days(spark: SparkSession, raw_path: str, final_path: str, pairs: Dat
     scope = raw.where(F.col(DAY).between(F.lit(first_day), F.lit(last_day)))
     seeds = seed_rows(raw, first_day, pairs)
     rows = gapfill.regularize_daily(scope, now, days=pairs, seeds=seeds)
-    rows = _stage(rows, f"{tables.shared_workspace(spark)}/rebuilt")
-    tables.replace_days(spark, final_path, rows, pairs)
-    return rows
+    tables.replace_days(spark, final_path, rows, pairs, (first_day, last_day))
+    return (tables.read_final(spark, final_path)
+            .where(F.col(DAY).between(F.lit(first_day), F.lit(last_day)))
+            .join(pairs, ["meter_id", DAY], "left_semi").select(*FINAL_COLUMNS))
 
 
 def incremental_run(spark: SparkSession, responses: DataFrame, meters: DataFrame, raw_path: str,

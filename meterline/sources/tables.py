@@ -174,7 +174,8 @@ def replace_range(spark: SparkSession, final_path: str, rows: DataFrame, start,
     _overwrite_days(spark, final_path, merged, first_day, last_day)
 
 
-def replace_days(spark: SparkSession, final_path: str, rows: DataFrame, days: DataFrame) -> None:
+def replace_days(spark: SparkSession, final_path: str, rows: DataFrame, days: DataFrame,
+                 bounds: tuple | None = None) -> None:
     """Replace the final rows of the given ``(meter_id, day)`` pairs with ``rows``.
 
     Other meters' rows in those days stay. ``days`` must be a bounded set (the
@@ -182,7 +183,7 @@ def replace_days(spark: SparkSession, final_path: str, rows: DataFrame, days: Da
     :func:`replace_range`.
     """
     pairs = days.select("meter_id", DAY).distinct()
-    bounds = pairs.agg(F.min(DAY), F.max(DAY)).first()
+    bounds = bounds or pairs.agg(F.min(DAY), F.max(DAY)).first()
     if bounds[0] is None:
         return
     first_day, last_day = bounds
@@ -209,8 +210,6 @@ def _overwrite_days(spark: SparkSession, final_path: str, merged: DataFrame,
     else:
         touched = [r[0] for r in touched_days.collect()]
     present = {r[0] for r in staged.select(DAY).distinct().collect()}
-    stored = {r[0] for r in read_final(spark, final_path).where(
-        F.col(DAY).between(F.lit(first_day), F.lit(last_day))).select(DAY).distinct().collect()}
-    for d in sorted(set(touched) & (stored - present)):
+    for d in sorted(set(touched) - present):
         empty = spark.createDataFrame([], FINAL_SCHEMA)
         empty.write.mode("overwrite").parquet(f"{final_path}/{DAY}={as_date(d).isoformat()}")
