@@ -57,10 +57,14 @@ def payload_scan(responses: DataFrame, fields=ITEM_FIELDS) -> DataFrame:
     rows, which plans as a hash aggregate with map-side de-duplication; only the
     requested fields are shuffled, never the whole body.
     """
+    # The outer form plus a filter on its output keeps the optimizer from
+    # inferring a non-empty-array filter below the projection, which would
+    # parse every body twice.
     items = (
         parsed_items(spread_responses(responses))
         .select("response_id", "meter_id", "request_day", "fetched_at",
-                F.posexplode("_items").alias("position", "_item"))
+                F.posexplode_outer("_items").alias("position", "_item"))
+        .where(F.col("position").isNotNull())
         .select("response_id", F.col("position").cast("int").alias("position"),
                 "meter_id", "request_day", "fetched_at",
                 *[F.col("_item").getField(f).alias(f) for f in fields])
