@@ -1,18 +1,20 @@
 """The backward as-of join: for each left row, the latest right row strictly before it.
 
 Spark has no as-of join operator, and a correlated ``LATERAL ... LIMIT 1``
-plans as a nested-loop join. This composes it from windows in two levels, so
-no task ever holds more than one meter-day of readings:
-
-1. Right rows are reduced to each ``(meter, day)``'s last row, and a window over
-   those day rows gives every left day its *seed*: the last right row of the
-   meter's nearest earlier day with data (at any age). A meter has one such row
-   per day, however many readings it sends.
-2. Left and right rows of the same ``(meter, day)`` are unioned and ordered by
-   time (left before right at equal times); a running ``last(..., ignorenulls)``
-   gives the latest right row earlier in the day.
-
-The answer is the in-day match, else the seed.
+plans as a nested-loop join. This composes it from windows in two levels over
+fixed time *granules* (30 minutes by default), so no task ever holds more than
+one meter's readings of one granule:
+
+1. Right rows are reduced to each ``(meter, granule)``'s last row (partially
+   aggregated before the shuffle), and a window over those granule rows gives
+   every left granule its *seed*: the last right row of the meter's nearest
+   earlier granule with data (at any age). A meter has at most one such row per
+   granule, so this window grows with the time span, not the reading rate.
+2. Left and right rows of the same ``(meter, granule)`` are unioned and ordered
+   by time (left before right at equal times); a running
+   ``last(..., ignorenulls)`` gives the latest right row earlier in the granule.
+
+The answer is the in-granule match, else the seed.
 """
 
 from __future__ import annotations
@@ -20,39 +22,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.times import day_of
+from meterline.functions.times import STEP_MINUTES, time_bucket
 
 
 def asof_previous(left: DataFrame, right: DataFrame, left_time: str, right_time: str,
-                  payload: list[str], by: str = "meter_id", prefix: str = "prev_") -> DataFrame:
+                  payload: list[str], by: str = "meter_id", prefix: str = "prev_",
+                  granule_minutes: int = STEP_MINUTES) -> DataFrame:
     """Left rows plus ``prefix + c`` for each ``payload`` column of the matching right row.
 
     The match is the right row with the greatest ``right_time`` strictly less
     than ``left_time`` for the same ``by`` value; nulls when there is none.
-    ``left`` must be unique on ``(by, left_time)``.
+    ``left`` must be unique on ``(by, left_time)``. ``granule_minutes`` must
+    divide an hour.
     """
     row = F.struct(*[F.col(c).alias(c) for c in payload])
     r = right.select(F.col(by), F.col(right_time).alias("_t"), row.alias("_row")) \
-             .withColumn("_day", day_of("_t"))
-    lft = left.select(F.col(by), F.col(left_time).alias("_t")).distinct().withColumn("_day", day_of("_t"))
-
-    # Level 1: seeds from each meter's earlier days.
-    day_last = r.groupBy(by, "_day").agg(F.max_by("_row", "_t").alias("_last"))
-    left_days = lft.select(by, "_day").distinct()
-    marks = (left_days.withColumn("_kind", F.lit(0)).withColumn("_last", F.lit(None).cast(day_last.schema["_last"].dataType))
-             .unionByName(day_last.withColumn("_kind", F.lit(1))))
-    wd = Window.partitionBy(by).orderBy("_day", "_kind").rowsBetween(Window.unboundedPreceding, -1)
+             .withColumn("_g", time_bucket("_t", granule_minutes))
+    lft = (left.select(F.col(by), F.col(left_time).alias("_t")).distinct()
+           .withColumn("_g", time_bucket("_t", granule_minutes)))
+
+    # Level 1: seeds from each meter's earlier granules.
+    granule_last = r.groupBy(by, "_g").agg(F.max_by("_row", "_t").alias("_last"))
+    left_granules = lft.select(by, "_g").distinct()
+    marks = (left_granules.withColumn("_kind", F.lit(0)).withColumn("_last", F.lit(None).cast(granule_last.schema["_last"].dataType))
+             .unionByName(granule_last.withColumn("_kind", F.lit(1))))
+    wd = Window.partitionBy(by).orderBy("_g", "_kind").rowsBetween(Window.unboundedPreceding, -1)
     seeds = (marks.withColumn("_seed", F.last("_last", ignorenulls=True).over(wd))
-             .where(F.col("_kind") == 0).select(by, "_day", "_seed"))
+             .where(F.col("_kind") == 0).select(by, "_g", "_seed"))
 
-    # Level 2: the latest right row earlier the same day.
+    # Level 2: the latest right row earlier in the same granule.
     both = (lft.withColumn("_kind", F.lit(0)).withColumn("_row", F.lit(None).cast(r.schema["_row"].dataType))
             .unionByName(r.withColumn("_kind", F.lit(1))))
-    wt = Window.partitionBy(by, "_day").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, -1)
-    in_day = (both.withColumn("_in_day", F.last("_row", ignorenulls=True).over(wt))
-              .where(F.col("_kind") == 0).select(by, "_day", "_t", "_in_day"))
+    wt = Window.partitionBy(by, "_g").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, -1)
+    in_granule = (both.withColumn("_in_granule", F.last("_row", ignorenulls=True).over(wt))
+              .where(F.col("_kind") == 0).select(by, "_g", "_t", "_in_granule"))
 
-    matched = (in_day.join(seeds, [by, "_day"], "left")
-               .select(by, F.col("_t").alias(left_time), F.coalesce("_in_day", "_seed").alias("_m")))
+    matched = (in_granule.join(seeds, [by, "_g"], "left")
+               .select(by, F.col("_t").alias(left_time), F.coalesce("_in_granule", "_seed").alias("_m")))
     return (left.join(matched, [by, left_time], "left")
             .select(*left.columns, *[F.col(f"_m.{c}").alias(prefix + c) for c in payload]))

@@ -170,8 +170,7 @@ def backfill_final(spark: SparkSession, raw: DataFrame, final_path: str, now) ->
     longer hold readings disappear and a rerun gives the same table.
     """
     rows = gapfill.regularize_daily(raw, now)
-    (rows.withColumn(DAY, day_of("timestamp"))
-     .repartition(DAY).sortWithinPartitions("meter_id", "timestamp")
+    (tables.day_layout(rows.withColumn(DAY, day_of("timestamp")))
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(DAY).parquet(final_path))
     return tables.read_final(spark, final_path).select(*FINAL_COLUMNS)

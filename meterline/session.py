@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: wall-clock times are parsed and compared without a
-# zone, and adaptive execution re-plans joins, partition counts and skew at run time.
+# zone, and adaptive execution re-plans joins, partition counts and skew at run time
+# (including splitting a busy day before a day-partitioned write).
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 

@@ -80,12 +80,20 @@ def _with_day(df: DataFrame) -> DataFrame:
     return df.withColumn(DAY, day_of("timestamp"))
 
 
+def day_layout(df: DataFrame) -> DataFrame:
+    """Arrange rows carrying ``day`` for a write partitioned by day.
+
+    The rebalance hint shuffles on ``day`` so each task writes few day folders,
+    and lets adaptive execution split a day larger than the advisory partition
+    size over several tasks (and merge small days), so no task holds a whole
+    busy day. Rows are sorted by meter and time within each file.
+    """
+    return df.hint("rebalance", DAY).sortWithinPartitions(DAY, "meter_id", "timestamp")
+
+
 def write_raw(rows: DataFrame, path: str, mode: str = "append") -> None:
     """Write raw rows (raw column order) partitioned by day."""
-    (_with_day(rows.select(*RAW_COLUMNS))
-     .repartition(DAY)
-     .sortWithinPartitions("meter_id", "timestamp")
-     .write.mode(mode).partitionBy(DAY).parquet(path))
+    day_layout(_with_day(rows.select(*RAW_COLUMNS))).write.mode(mode).partitionBy(DAY).parquet(path)
 
 
 def init_raw_table(rows: DataFrame, path: str) -> None:
@@ -140,9 +148,7 @@ def append_raw(rows: DataFrame, path: str) -> None:
 
 def write_final(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write final rows partitioned by day; ``overwrite`` replaces only the days present."""
-    (_with_day(rows.select(*FINAL_COLUMNS))
-     .repartition(DAY)
-     .sortWithinPartitions("meter_id", "timestamp")
+    (day_layout(_with_day(rows.select(*FINAL_COLUMNS)))
      .write.mode(mode).option("partitionOverwriteMode", "dynamic")
      .partitionBy(DAY).parquet(path))
 

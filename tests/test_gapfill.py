@@ -140,6 +140,29 @@ def test_general_asof_matches_bucket_method(spark, sf001):
     assert general.exceptAll(bucket).count() == 0 and bucket.exceptAll(general).count() == 0
 
 
+@pytest.mark.parametrize("granule", [30, 5, 60])
+def test_general_asof_at_unaligned_instants_matches_brute_force(spark, sf001, granule):
+    raw = spark.read.parquet(f"{sf001}/raw_readings.parquet")
+    meters = [r[0] for r in raw.select("meter_id").distinct().orderBy("meter_id").limit(3).collect()]
+    raw = raw.where(raw.meter_id.isin(meters))
+    readings = sorted((r["meter_id"], r["timestamp"], r["id"]) for r in raw.collect())
+    # Probe instants: each reading's own time (a match must be strictly earlier),
+    # one second and seventeen minutes after it, one before all history, one
+    # far after it, and one for a meter without readings.
+    probes = {(m, t + d) for m, t, _ in readings for d in (dt.timedelta(0), dt.timedelta(seconds=1),
+                                                             dt.timedelta(minutes=17))}
+    probes |= {(m, T("2000-01-01 00:00")) for m in meters} | {(m, T("2030-06-01 12:34:56")) for m in meters}
+    probes.add(("NO-SUCH-METER", T("2025-12-01 00:00")))
+    left = spark.createDataFrame(sorted(probes), "meter_id string, at timestamp_ntz")
+    got = {(r[0], r[1]): r[2] for r in joins.asof_previous(left, raw, "at", "timestamp", ["id"],
+                                                           granule_minutes=granule).collect()}
+    expected = {}
+    for m, at in probes:
+        before = [(t, i) for mm, t, i in readings if mm == m and t < at]
+        expected[(m, at)] = max(before)[1] if before else None
+    assert got == expected
+
+
 def test_coverage_and_gap_runs_agree_with_series(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/raw_readings.parquet")
     series = gapfill.regularize_daily(raw, NOW).collect()
