@@ -49,15 +49,17 @@ def _stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def load_batch(spark: SparkSession, batch: DataFrame, raw_path: str, workspace: str, now) -> DataFrame:
+def load_batch(spark: SparkSession, batch: DataFrame, raw_path: str, workspace: str, now,
+               staged: bool = False) -> DataFrame:
     """Append the batch's new readings to the raw table; return the appended rows.
 
     ``batch``: normalized rows with arrival columns. Among rows with one key the
     first arrival wins; keys already stored are skipped; stored rows never change.
-    The batch is staged once, so the landing is parsed once however many steps
-    read it.
+    The batch is staged once (``staged=True`` when the caller already did), so
+    the landing is parsed once however many steps read it.
     """
-    batch = _stage(batch.select(*READING_COLUMNS, *ARRIVAL), f"{workspace}/batch")
+    if not staged:
+        batch = _stage(batch.select(*READING_COLUMNS, *ARRIVAL), f"{workspace}/batch")
     raw = tables.read_raw(spark, raw_path)
     candidates = new_readings(batch, raw_for_span(raw, batch))
     staged = _stage(candidates.select(*READING_COLUMNS), f"{workspace}/new-readings")
@@ -125,9 +127,10 @@ def incremental_run(spark: SparkSession, responses: DataFrame, meters: DataFrame
     cursors = tables.cursor_rows(spark, raw_path)
     plan = _stage(resume_plan(meters, cursors, today, start, lookback_days), f"{workspace}/plan")
     items = _stage(meter_day_select(payload_scan(responses), plan), f"{workspace}/items")
-    offered = normalize_readings(items)
+    offered = _stage(normalize_readings(items).select(*READING_COLUMNS, *ARRIVAL, "request_day"),
+                     f"{workspace}/batch")
     counts = _stage(load_counts(plan, items, offered, raw_for_span(raw, offered)), f"{workspace}/load-counts")
-    load_batch(spark, offered, raw_path, workspace, now)
+    load_batch(spark, offered, raw_path, workspace, now, staged=True)
     rebuild_days(spark, raw_path, final_path, skip_empty_days(plan, items), now)
     return counts
 

@@ -146,11 +146,17 @@ def append_raw(rows: DataFrame, path: str) -> None:
     write_raw(rows, path, mode="append")
 
 
-def write_final(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write final rows partitioned by day; ``overwrite`` replaces only the days present."""
-    (day_layout(_with_day(rows.select(*FINAL_COLUMNS)))
-     .write.mode(mode).option("partitionOverwriteMode", "dynamic")
-     .partitionBy(DAY).parquet(path))
+def write_final(rows: DataFrame, path: str, mode: str = "overwrite", laid_out: bool = False) -> None:
+    """Write final rows partitioned by day; ``overwrite`` replaces only the days present.
+
+    ``laid_out``: the rows were read from a table already written by day (each
+    file split holds one day, sorted), so they are written as they are split,
+    without a second shuffle.
+    """
+    rows = _with_day(rows.select(*FINAL_COLUMNS))
+    (rows if laid_out else day_layout(rows)) \
+        .write.mode(mode).option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(DAY).parquet(path)
 
 
 def init_final_table(spark: SparkSession, path: str) -> None:
@@ -206,7 +212,7 @@ def _overwrite_days(spark: SparkSession, final_path: str, merged: DataFrame,
     stage = f"{shared_workspace(spark)}/final-staging"
     write_final(merged, stage, mode="overwrite")
     staged = read_final(spark, stage)
-    write_final(staged.drop(DAY), final_path, mode="overwrite")
+    write_final(staged.drop(DAY), final_path, mode="overwrite", laid_out=True)
     # Days inside the scope that now hold nothing keep their old files under a
     # dynamic overwrite, so each is overwritten with an empty file. The list is
     # bounded by the number of days in the scope.

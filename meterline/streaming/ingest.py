@@ -10,7 +10,7 @@ still accepts.
 Exactly once. ``foreachBatch`` may replay an epoch after a failure. Each epoch
 first stages the rows it will append under ``<state>/append/epoch=<id>``; a replay
 finds them and reuses them instead of recomputing against a raw table that
-already holds them. The append itself anti-joins the staged rows against raw,
+already holds them. A replay's append anti-joins the staged rows against raw,
 so a replay after a partial append adds only what is missing. The rebuild
 scope is taken from the staged rows of the whole epoch, so a replay rebuilds
 the same days.
@@ -46,7 +46,8 @@ def load_epoch(spark: SparkSession, responses: DataFrame, raw_path: str, state_p
     """Stage and append one micro-batch's new readings; return the staged rows."""
     new_stage = f"{state_path}/new/epoch={int(epoch_id)}"
     append_stage = f"{state_path}/append/epoch={int(epoch_id)}"
-    if not _exists(spark, f"{append_stage}/_SUCCESS"):
+    replay = _exists(spark, f"{append_stage}/_SUCCESS")
+    if not replay:
         batch_stage = f"{state_path}/batch/epoch={int(epoch_id)}"
         normalize_readings(payload_scan(responses)).write.mode("overwrite").parquet(batch_stage)
         rows = spark.read.parquet(batch_stage)
@@ -58,9 +59,17 @@ def load_epoch(spark: SparkSession, responses: DataFrame, raw_path: str, state_p
         raw_rows(with_ids).write.mode("overwrite").parquet(append_stage)
         tables.log_load(spark.read.parquet(append_stage), raw_path)
     appended = spark.read.parquet(append_stage)
-    raw = tables.read_raw(spark, raw_path)
-    missing = appended.join(raw_for_span(raw, appended).select(*KEY), KEY, "left_anti")
-    tables.write_raw(missing, raw_path, mode="append")
+    if replay:
+        # An earlier attempt of this epoch may have stopped before logging its
+        # ids or after appending some of the rows. The logs hold maxima, so
+        # logging again is harmless; the anti-join keeps rows from repeating.
+        tables.log_load(appended, raw_path)
+        raw = tables.read_raw(spark, raw_path)
+        tables.write_raw(appended.join(raw_for_span(raw, appended).select(*KEY), KEY, "left_anti"),
+                         raw_path, mode="append")
+    else:
+        # Staged just now against the current raw table: every row is new.
+        tables.write_raw(appended, raw_path, mode="append")
     return appended
 
 
