@@ -35,10 +35,13 @@ def round_half_even_exact(x, places: int = 2) -> Column:
 
     ``0.125 -> 0.12``, ``2.675 -> 2.67`` (it is really 2.67499...), ``0.975 -> 0.97``.
     Decimal formatting rounds the exact value, so the result is the double nearest
-    to the correctly rounded decimal.
+    to the correctly rounded decimal. Infinities (a phase mean of huge values can
+    overflow) and NaN are returned unchanged, since they have no decimal text.
     """
     pattern = "0." + "0" * places if places > 0 else "0"
-    return F.call_function("format_number", _col(x), F.lit(pattern)).cast("double")
+    value = _col(x)
+    rounded = F.call_function("format_number", value, F.lit(pattern)).cast("double")
+    return F.when(F.abs(value) < F.lit(float("inf")), rounded).otherwise(value)
 
 
 def round_half_up(x, places: int = 2) -> Column:

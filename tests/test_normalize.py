@@ -108,6 +108,20 @@ def test_mean_then_round(spark):
     assert [r["m"] for r in got] == [1.01, None, 0.0]
 
 
+def test_non_finite_values_pass_rounding_unchanged(spark):
+    values = [float("inf"), float("-inf"), float("nan"), 1e300]
+    got = _one(spark, [round_half_even_exact("x").alias("r")], [(v,) for v in values], "x double")
+    assert [r["r"] for r in got][:2] == [float("inf"), float("-inf")]
+    assert math.isnan(got[2]["r"]) and got[3]["r"] == 1e300
+
+
+def test_phase_mean_overflow_does_not_stop_the_load(spark):
+    from meterline.functions.numbers import phase_mean
+    df = spark.createDataFrame([("1e308", "1e308", "1e308"), ("1e308", "-1e308", "3")], "a string, b string, c string")
+    got = df.select(round_half_even_exact(phase_mean(safe_double("a"), safe_double("b"), safe_double("c"))).alias("m")).collect()
+    assert [r["m"] for r in got] == [float("inf"), 1.0]
+
+
 def test_output_rounding_is_half_up_on_shortest_text(spark):
     got = _one(spark, [round_half_up("x").alias("r")], [(1.005,), (-2.345,), (0.125,), (2.67,)], "x double")
     assert [r["r"] for r in got] == [1.01, -2.35, 0.13, 2.67]
