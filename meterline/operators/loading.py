@@ -62,14 +62,19 @@ def classify_batch(items: DataFrame, raw: DataFrame) -> DataFrame:
     ``invalid``: no usable time. ``duplicate``: raw holds the key, or an earlier
     arrival in the batch has it. ``new``: the rest, one per key.
     Input: normalized rows kept with untimed items (``timestamp`` null).
+
+    Each key's first arrival is found by an aggregate, which collapses a key
+    repeated many times map-side before the shuffle; every item is then matched
+    to its key's winner by a join, which adaptive execution splits when one key
+    holds a large share of the batch. No window ever holds all copies of a key.
     """
     timed = items.where(F.col("timestamp").isNotNull())
-    w = Window.partitionBy(*KEY).orderBy(*ARRIVAL_ORDER)
-    ranked = timed.withColumn("_rank", F.row_number().over(w))
-    stored = raw.select(*KEY).distinct().withColumn("_stored", F.lit(True))
-    tagged = ranked.join(stored, KEY, "left").select(
+    arrival = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
+    winners = (timed.groupBy(*KEY).agg(F.min(arrival).alias("_first"))
+               .join(raw.select(*KEY), KEY, "left_anti"))
+    tagged = timed.join(winners, KEY, "left").select(
         *items.columns,
-        F.when(F.col("_stored").isNull() & (F.col("_rank") == 1), F.lit("new"))
+        F.when(F.coalesce(arrival == F.col("_first"), F.lit(False)), F.lit("new"))
         .otherwise(F.lit("duplicate")).alias("status"),
     )
     invalid = items.where(F.col("timestamp").isNull()).withColumn("status", F.lit("invalid"))

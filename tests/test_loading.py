@@ -129,3 +129,34 @@ def test_incremental_run_rerun_changes_nothing(spark, sf001, tmp_dir):
     full = gapfill.regularize_daily(tables.read_raw(spark, raw_path), NOW).join(
         final.select("meter_id", "timestamp"), ["meter_id", "timestamp"], "left_semi")
     assert final.exceptAll(full).count() == 0 and full.exceptAll(final).count() == 0
+
+
+def test_row_by_row_statuses_match_a_sequential_load(spark, tmp_dir):
+    raw_path = f"{tmp_dir}/raw"
+    raw_table(spark, raw_path, [("M1", "2025-03-01 00:00", 1.0)])
+    batch = [
+        reading("M1", "2025-03-01 00:00", 9.0, rid=5, pos=0),                    # stored key
+        reading("M1", "2025-03-01 00:30", 2.0, rid=7, pos=1, fetched="2025-03-03 06:00"),
+        reading("M1", "2025-03-01 00:30", 3.0, rid=6, pos=4),                    # earlier fetch wins
+        reading("M1", "2025-03-01 00:30", 4.0, rid=6, pos=2),                    # same fetch, earlier position
+        reading("M2", "2025-03-01 00:30", 5.0, rid=6, pos=3),
+        ("M2", None, *[None] * len(MEASURES), 6, 9, T("2025-03-02 06:00")),      # no usable time
+    ]
+    rows = spark.createDataFrame(batch, BATCH_SCHEMA)
+    got = {(r["meter_id"], r["response_id"], r["position"]): r["status"]
+           for r in loading.classify_batch(rows, tables.read_raw(spark, raw_path)).collect()}
+
+    # A sequential load in arrival order: each item is inserted unless its key is held.
+    held = {("M1", T("2025-03-01 00:00"))}
+    expected = {}
+    for item in sorted(batch, key=lambda b: (b[-1], b[-3], b[-2])):
+        key, ident = (item[0], item[1]), (item[0], item[-3], item[-2])
+        if item[1] is None:
+            expected[ident] = "invalid"
+        elif key in held:
+            expected[ident] = "duplicate"
+        else:
+            expected[ident] = "new"
+            held.add(key)
+    assert got == expected
+    assert got[("M1", 6, 2)] == "new" and got[("M1", 6, 4)] == "duplicate"
