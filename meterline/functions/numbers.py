@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An optional sign, digits with at most one decimal point (at least one digit),
@@ -19,15 +19,40 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def number_text(text) -> Column:
+    """Text (a JSON number or string) to double when it is clean decimal or
+    exponent text, else null. Edge white space is ignored, as in ``' 2 '``.
+    Text like ``'1e999'`` overflows to infinity; see :func:`finite`."""
+    t = F.trim(_col(text), F.lit(WHITESPACE))
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+
+
+def finite(x) -> Column:
+    """``x`` when it is a finite number, else null."""
+    value = _col(x)
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
+
+
 def safe_double(text) -> Column:
-    """Text (a JSON number or string) to double; null unless it is a finite number.
+    """Text to double; null unless it is a finite number (one expression).
 
-    Edge white space is ignored, as in ``' 2 '``.
+    For many columns of a DataFrame prefer :func:`with_safe_doubles`, which
+    parses each text once.
     """
-    t = F.trim(_col(text), F.lit(WHITESPACE))
-    value = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
-    # Text like '1e999' overflows to infinity; finite values are kept.
-    return F.when(F.abs(value) < F.lit(float("inf")), value)
+    return finite(number_text(text))
+
+
+def with_safe_doubles(df: DataFrame, keep: list[str], fields: list[str], prefix: str = "") -> DataFrame:
+    """The ``keep`` columns plus ``prefix + f`` = :func:`safe_double` of each field.
+
+    The text is parsed in one projection and checked for finiteness in the
+    next, on the parsed column. A single expression would read the parsed
+    value twice, and Spark evaluates the pattern match and cast twice; kept
+    apart, Catalyst does not merge the projections (the parse is not cheap and
+    is read twice) and each text is parsed once.
+    """
+    parsed = df.select(*keep, *[number_text(f).alias(f"_p_{f}") for f in fields])
+    return parsed.select(*keep, *[finite(f"_p_{f}").alias(prefix + f) for f in fields])
 
 
 def round_half_even_exact(x, places: int = 2) -> Column:

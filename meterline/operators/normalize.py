@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.numbers import phase_mean, round_half_even_exact, safe_double
+from meterline.functions.numbers import phase_mean, round_half_even_exact, with_safe_doubles
 from meterline.functions.times import parse_display_time, parse_iso_time, reading_time
 from meterline.schema import DIRECT_FIELDS, MEASURES, NUMERIC_FIELDS, PHASE_MEANS
 
@@ -26,7 +26,7 @@ RENAMED = [
 
 def numeric_fields(items: DataFrame, fields=NUMERIC_FIELDS) -> DataFrame:
     """Each numeric field as a double, null when it is not a clean finite number."""
-    return items.select(*ITEM_KEY, *[safe_double(f).alias(f) for f in fields])
+    return with_safe_doubles(items, ITEM_KEY, list(fields))
 
 
 def iso_times(items: DataFrame) -> DataFrame:
@@ -45,10 +45,10 @@ def _numbers(items: DataFrame, keep: list[str]) -> DataFrame:
     """Each numeric field converted once, as ``_n_<field>``, beside the ``keep`` columns.
 
     Phase fields feed both a measure and a mean; converting them in their own
-    projection lets Catalyst evaluate each conversion once rather than inline it
+    projections lets Catalyst evaluate each conversion once rather than inline it
     into every expression that reads it.
     """
-    return items.select(*keep, *[safe_double(f).alias(f"_n_{f}") for f in NUMERIC_FIELDS])
+    return with_safe_doubles(items, keep, NUMERIC_FIELDS, prefix="_n_")
 
 
 def _renamed():
