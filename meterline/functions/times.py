@@ -18,6 +18,7 @@ MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
 
 # yyyy-M-dTH:m:s with a four-digit year and one- or two-digit other fields, nothing else.
 _ISO_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})T(\d{1,2}):(\d{1,2}):(\d{1,2})$"
+_ISO_FORMAT = "yyyy-M-d'T'H:m:s"
 _DAY_PATTERN = r"^\d{1,2}$"
 _YEAR_PATTERN = r"^\d{4}$"
 _CLOCK_PATTERN = r"^(\d{1,2}):(\d{1,2})$"
@@ -40,15 +41,17 @@ def _checked_timestamp(year, month, day, hour, minute, second) -> Column:
 def parse_iso_time(text) -> Column:
     """``yyyy-M-d'T'H:m:s`` strictly: no fraction, zone or space, and a real date.
 
-    Returns null for anything else (including null or empty text).
+    Returns null for anything else (including null or empty text). The pattern
+    fixes the shape (a four-digit year, one or two digits elsewhere); the
+    ``try_`` parse rejects dates and times that do not exist, so the zone-free
+    parse to ``timestamp_ntz`` only ever sees valid text. Each step is a single
+    pass over the text, which matters because the optimizer copies this
+    expression into the filter that drops items without a time.
     """
     t = _col(text)
-    ok = t.rlike(_ISO_PATTERN)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, _ISO_PATTERN, i).cast("int")
-
-    return F.when(ok, _checked_timestamp(part(1), part(2), part(3), part(4), part(5), part(6).cast("decimal(8,6)")))
+    fmt = F.lit(_ISO_FORMAT)
+    valid = t.rlike(_ISO_PATTERN) & F.try_to_timestamp(t, fmt).isNotNull()
+    return F.when(valid, F.to_timestamp_ntz(t, fmt))
 
 
 def parse_display_time(text) -> Column:

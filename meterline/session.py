@@ -14,6 +14,11 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # The normalisation stage (about 40 parsed and rounded columns) generates a
+    # method larger than HotSpot compiles (8000 bytes), which would then run
+    # interpreted. At this limit Spark splits such a stage into smaller,
+    # compiled projections instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
