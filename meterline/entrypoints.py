@@ -2,10 +2,11 @@
 
 ``data_dir`` holds the landed and stored tables as Parquet: ``api_responses``,
 ``raw_readings``, ``legacy_readings``, ``meter_points`` and ``repair_list``.
-Jobs that write (loads, rebuilds, streams) first copy the stored raw table into
-a fresh folder of the session's shared workspace (``spark.checkpoint.dir``),
-laid out as the jobs keep it (partitioned by day), and return what they wrote,
-read back.
+Jobs that write raw (loads, repairs, streams) first copy the stored raw table
+into a fresh folder of the session's shared workspace (``spark.checkpoint.dir``),
+laid out as the jobs keep it (partitioned by day). Jobs that only rebuild the
+final table read raw in place and write a final table in a fresh workspace
+folder. Each returns what it wrote, read back.
 
 The run parameters default to the landing's snapshot: the run of
 2026-01-10 at 07:00, first fetch day 2025-12-01. Pass others to the
@@ -75,17 +76,24 @@ def regularize_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return gapfill.regularize_daily(_raw(spark, data_dir), NOW)
 
 
+def _final_workspace(spark):
+    """A fresh workspace with an empty final table (raw is read in place)."""
+    final_path = f"{tables.shared_workspace(spark)}/final"
+    tables.init_final_table(spark, final_path)
+    return final_path
+
+
 def regularize_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap-fill procedure over one range for every meter, replacing it in final."""
-    _, raw_path, final_path = _workspace_tables(spark, data_dir)
-    jobs.refresh_range(spark, raw_path, final_path, RANGE_FROM, RANGE_TO, NOW)
+    final_path = _final_workspace(spark)
+    jobs.refresh_range(spark, _raw(spark, data_dir), final_path, RANGE_FROM, RANGE_TO, NOW)
     return tables.table_scan(tables.read_final(spark, final_path), RANGE_FROM, RANGE_TO).select(*FINAL_COLUMNS)
 
 
 def refresh_yesterday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild yesterday's final rows for every meter and replace that day."""
-    _, raw_path, final_path = _workspace_tables(spark, data_dir)
-    jobs.refresh_yesterday(spark, raw_path, final_path, TODAY, NOW)
+    final_path = _final_workspace(spark)
+    jobs.refresh_yesterday(spark, _raw(spark, data_dir), final_path, TODAY, NOW)
     yesterday = TODAY - _dt.timedelta(days=1)
     return tables.read_final(spark, final_path).where(F.col(DAY) == F.lit(yesterday)).select(*FINAL_COLUMNS)
 

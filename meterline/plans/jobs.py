@@ -179,11 +179,18 @@ def backfill_final(spark: SparkSession, raw: DataFrame, final_path: str, now) ->
     return tables.read_final(spark, final_path).select(*FINAL_COLUMNS)
 
 
-def refresh_range(spark: SparkSession, raw_path: str, final_path: str, start, end, now) -> DataFrame:
-    """The gap-fill procedure over ``[start, end)``: rebuild and replace that range."""
-    raw = tables.read_raw(spark, raw_path)
+def refresh_range(spark: SparkSession, raw: str | DataFrame, final_path: str, start, end, now) -> DataFrame:
+    """The gap-fill procedure over ``[start, end)``: rebuild and replace that range.
+
+    ``raw`` is the raw table's path, or raw rows as a DataFrame (read in place:
+    the job never writes raw). With the ``day`` column, partitions outside the
+    range and the seed search are pruned.
+    """
+    raw = tables.read_raw(spark, raw) if isinstance(raw, str) else raw
     start_d = as_date(start)
-    seeds = seed_rows(raw, start_d, raw.where(F.col(DAY) >= F.lit(start_d)).select("meter_id").distinct())
+    later = raw.where(F.col(DAY) >= F.lit(start_d)) if DAY in raw.columns \
+        else raw.where(F.col("timestamp") >= ntz(start_d))
+    seeds = seed_rows(raw, start_d, later.select("meter_id").distinct())
     scope = tables.table_scan(raw, start, end)
     rows = gapfill.regularize_range(scope, start, end, now, seeds=seeds)
     rows = _stage(rows, f"{tables.shared_workspace(spark)}/range-rows")
@@ -191,10 +198,10 @@ def refresh_range(spark: SparkSession, raw_path: str, final_path: str, start, en
     return rows
 
 
-def refresh_yesterday(spark: SparkSession, raw_path: str, final_path: str, today, now) -> DataFrame:
+def refresh_yesterday(spark: SparkSession, raw: str | DataFrame, final_path: str, today, now) -> DataFrame:
     """Rebuild yesterday for every meter, replacing that day in the final table."""
     today = as_date(today)
-    return refresh_range(spark, raw_path, final_path, today - _dt.timedelta(days=1), today, now)
+    return refresh_range(spark, raw, final_path, today - _dt.timedelta(days=1), today, now)
 
 
 def scheduled_runs_replay(spark: SparkSession, responses: DataFrame, meters: DataFrame, raw_path: str,

@@ -160,3 +160,17 @@ def test_row_by_row_statuses_match_a_sequential_load(spark, tmp_dir):
             held.add(key)
     assert got == expected
     assert got[("M1", 6, 2)] == "new" and got[("M1", 6, 4)] == "duplicate"
+
+
+def test_range_rebuild_reads_raw_in_place_or_from_its_table(spark, sf001, tmp_dir):
+    raw = spark.read.parquet(f"{sf001}/raw_readings.parquet")
+    raw_path = f"{tmp_dir}/raw"
+    tables.init_raw_table(raw, raw_path)
+    finals = []
+    for source, name in ((raw_path, "from-table"), (raw, "in-place")):
+        final_path = f"{tmp_dir}/final-{name}"
+        tables.init_final_table(spark, final_path)
+        jobs.refresh_range(spark, source, final_path, T("2025-12-20"), T("2025-12-27"), NOW)
+        finals.append(tables.read_final(spark, final_path).drop("day"))
+    assert finals[0].count() > 0
+    assert finals[0].exceptAll(finals[1]).count() == 0 and finals[1].exceptAll(finals[0]).count() == 0
