@@ -131,6 +131,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def _remove_own_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that the calling job created in this run."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def last_id(spark: SparkSession, path: str) -> int:
     """The greatest id stored in a raw table, read from its load log (0 when empty)."""
     if path_exists(spark, f"{path}/{LOAD_LOG}"):
@@ -225,3 +232,5 @@ def _overwrite_days(spark: SparkSession, final_path: str, merged: DataFrame,
     for d in sorted(set(touched) - present):
         empty = spark.createDataFrame([], FINAL_SCHEMA)
         empty.write.mode("overwrite").parquet(f"{final_path}/{DAY}={as_date(d).isoformat()}")
+    # The staged copy was made above, in this run, and nothing reads it any more.
+    _remove_own_scratch(spark, stage)
