@@ -174,3 +174,21 @@ def test_range_rebuild_reads_raw_in_place_or_from_its_table(spark, sf001, tmp_di
         finals.append(tables.read_final(spark, final_path).drop("day"))
     assert finals[0].count() > 0
     assert finals[0].exceptAll(finals[1]).count() == 0 and finals[1].exceptAll(finals[0]).count() == 0
+
+
+def test_a_hot_day_is_split_over_several_files(spark, sf001, tmp_dir):
+    raw = spark.read.parquet(f"{sf001}/raw_readings.parquet")
+    hot_day = raw.groupBy(F.to_date("timestamp").alias("d")).count().orderBy(F.desc("count")).first()["d"]
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "4k")
+    try:
+        # Many map tasks, as a large input has; a hot day is split by ranges of them.
+        tables.write_raw(raw.repartition(16), f"{tmp_dir}/raw", mode="overwrite")
+    finally:
+        spark.conf.set(key, before)
+    import glob
+    files = glob.glob(f"{tmp_dir}/raw/day={hot_day.isoformat()}/*.parquet")
+    assert len(files) > 1
+    back = tables.read_raw(spark, f"{tmp_dir}/raw").drop("day")
+    assert back.count() == raw.count() and back.exceptAll(raw).count() == 0
