@@ -69,3 +69,17 @@ def test_late_rebuild_matches_from_scratch(spark, sf001, tmp_dir):
                .withColumn(DAY, F.to_date("timestamp")).join(scope, ["meter_id", DAY], "left_semi").drop(DAY))
     assert final.count() > 0
     assert final.exceptAll(scratch).count() == 0 and scratch.exceptAll(final).count() == 0
+
+
+def test_replay_after_a_stop_before_logging_logs_and_appends(spark, sf001, tmp_dir):
+    stored = spark.read.parquet(f"{sf001}/raw_readings.parquet")
+    responses = landing.read_responses(spark, f"{sf001}/api_responses.parquet")
+    done_path, stopped_path, state = f"{tmp_dir}/raw-done", f"{tmp_dir}/raw-stopped", f"{tmp_dir}/state"
+    tables.init_raw_table(stored, done_path)
+    tables.init_raw_table(stored, stopped_path)
+    staged = ingest.load_epoch(spark, responses, done_path, state, 0, NOW)
+    # The second table stands for one whose run stopped after staging the epoch,
+    # before its ids were logged or its rows appended.
+    ingest.load_epoch(spark, responses, stopped_path, state, 0, NOW)
+    assert tables.last_id(spark, stopped_path) == staged.agg(F.max("id")).first()[0]
+    assert tables.read_raw(spark, stopped_path).count() == tables.read_raw(spark, done_path).count()
