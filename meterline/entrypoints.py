@@ -156,6 +156,13 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.table_scan(_raw(spark, data_dir), SCAN_FROM, SCAN_TO).select(*RAW_COLUMNS)
 
 
+def table_init(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the typed raw table (partitioned by day, with its id and cursor logs)
+    from the stored readings, and an empty final table; return raw as stored."""
+    _, raw_path, _ = _workspace_tables(spark, data_dir)
+    return tables.read_raw(spark, raw_path).select(*RAW_COLUMNS)
+
+
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.high_water_mark(_read(spark, data_dir, "meter_points"), _raw(spark, data_dir))
 
