@@ -9,8 +9,7 @@ import pytest
 
 from meterline import entrypoints
 
-SQL_DIR = Path(entrypoints.__file__).parent / "operators"
-SQL_FILES = sorted(SQL_DIR.glob("*.sql"))
+SQL_FILES = sorted(Path(entrypoints.__file__).parent.rglob("*.sql"), key=lambda p: p.stem)
 TABLES = ["raw_readings", "legacy_readings", "meter_points", "api_responses", "repair_list"]
 
 
