@@ -328,7 +328,8 @@ def resume_plan_no_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def meter_day_select(spark: SparkSession, data_dir: str) -> DataFrame:
-    selected = resume.meter_day_select(_items(spark, data_dir), resume_plan(spark, data_dir))
+    plan = resume_plan(spark, data_dir)
+    selected = landing.payload_scan(resume.responses_for_plan(_responses(spark, data_dir), plan))
     return selected.select("response_id", "position", "meter_id", "request_day", "fetched_at")
 
 

@@ -32,7 +32,7 @@ from meterline.operators.loading import (
     rebuild_scope,
 )
 from meterline.operators.normalize import normalize_readings
-from meterline.plans.resume import DEFAULT_START, meter_day_select, resume_plan, skip_empty_days
+from meterline.plans.resume import DEFAULT_START, responses_for_plan, resume_plan, skip_empty_days
 from meterline.schema import DAY, FINAL_COLUMNS, KEY, READING_COLUMNS
 from meterline.sources import tables
 from meterline.sources.landing import payload_scan
@@ -126,7 +126,7 @@ def incremental_run(spark: SparkSession, responses: DataFrame, meters: DataFrame
     raw = tables.read_raw(spark, raw_path)
     cursors = tables.cursor_rows(spark, raw_path)
     plan = _stage(resume_plan(meters, cursors, today, start, lookback_days), f"{workspace}/plan")
-    items = _stage(meter_day_select(payload_scan(responses), plan), f"{workspace}/items")
+    items = _stage(payload_scan(responses_for_plan(responses, plan)), f"{workspace}/items")
     offered = _stage(normalize_readings(items).select(*READING_COLUMNS, *ARRIVAL, "request_day"),
                      f"{workspace}/batch")
     counts = _stage(load_counts(plan, items, offered, raw_for_span(raw, offered)), f"{workspace}/load-counts")
@@ -150,8 +150,7 @@ def repair_days(spark: SparkSession, repair_list: DataFrame, responses: DataFram
         repair_list.where(F.col(DAY).isNotNull())
         .select(F.upper(F.trim(F.col("meter_id"), F.lit(WHITESPACE))).alias("meter_id"), DAY).distinct(),
         f"{workspace}/repair-list")
-    keys = wanted.select("meter_id", F.col(DAY).alias("request_day"))
-    items = payload_scan(responses).join(keys, ["meter_id", "request_day"], "left_semi")
+    items = payload_scan(responses_for_plan(responses, wanted))
     rows = _stage(normalize_readings(items, keep_untimed=True), f"{workspace}/repair-items")
     raw = tables.read_raw(spark, raw_path)
     status = _stage(classify_batch(rows, raw_for_span(raw, rows.where(F.col("timestamp").isNotNull()))),

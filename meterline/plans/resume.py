@@ -42,6 +42,19 @@ def meter_day_select(items: DataFrame, plan: DataFrame) -> DataFrame:
     return items.join(keys, ["meter_id", "request_day"], "left_semi")
 
 
+def responses_for_plan(responses: DataFrame, plan: DataFrame) -> DataFrame:
+    """Landed responses whose request matches a planned ``(meter_id, day)``.
+
+    Selecting on the response rows, before bodies are parsed, means a run
+    parses only the bodies of its planned days, however many earlier runs the
+    landing holds. The optimizer does not move this join below the parse by
+    itself. Parsing the result gives the same items as
+    :func:`meter_day_select` over all items.
+    """
+    keys = plan.select("meter_id", F.col(DAY).alias("request_day")).distinct()
+    return responses.join(keys, ["meter_id", "request_day"], "left_semi")
+
+
 def days_with_items(items: DataFrame) -> DataFrame:
     return items.select("meter_id", F.col("request_day").alias(DAY)).distinct()
 

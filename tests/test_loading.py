@@ -192,3 +192,15 @@ def test_a_hot_day_is_split_over_several_files(spark, sf001, tmp_dir):
     assert len(files) > 1
     back = tables.read_raw(spark, f"{tmp_dir}/raw").drop("day")
     assert back.count() == raw.count() and back.exceptAll(raw).count() == 0
+
+
+def test_selecting_responses_before_parsing_gives_the_planned_items(spark, sf001):
+    from meterline.sources import landing
+    responses = landing.read_responses(spark, f"{sf001}/api_responses.parquet")
+    plan = resume.resume_plan(spark.read.parquet(f"{sf001}/meter_points.parquet"),
+                              spark.read.parquet(f"{sf001}/raw_readings.parquet"),
+                              dt.date(2026, 1, 10), dt.date(2025, 12, 1), 1)
+    after = resume.meter_day_select(landing.payload_scan(responses), plan)
+    before = landing.payload_scan(resume.responses_for_plan(responses, plan)).select(*after.columns)
+    assert after.count() > 0
+    assert after.exceptAll(before).count() == 0 and before.exceptAll(after).count() == 0
