@@ -334,12 +334,15 @@ def meter_day_select(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def skip_empty_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return resume.skip_empty_days(resume_plan(spark, data_dir), _items(spark, data_dir))
+    plan = resume_plan(spark, data_dir)
+    items = landing.payload_scan(resume.responses_for_plan(_responses(spark, data_dir), plan))
+    return resume.skip_empty_days(plan, items)
 
 
 def empty_or_failed_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    responses = _responses(spark, data_dir)
-    return resume.empty_or_failed_days(resume_plan(spark, data_dir), landing.payload_scan(responses),
+    plan = resume_plan(spark, data_dir)
+    responses = resume.responses_for_plan(_responses(spark, data_dir), plan)
+    return resume.empty_or_failed_days(plan, landing.payload_scan(responses),
                                        landing.response_item_counts(responses))
 
 
