@@ -146,6 +146,17 @@ def _meet(rows: pa.Table) -> pa.Table:
     })
 
 
+def _short(shingles: np.ndarray) -> bytes:
+    """A set by the upper 48 bits of its hashes, which still tell the shingles of two texts apart."""
+    return (shingles >> np.uint64(32)).astype(np.uint32).tobytes() + (shingles >> np.uint64(16)).astype(np.uint16).tobytes()
+
+
+def _unpacked(short: bytes) -> np.ndarray:
+    n = len(short) // 6
+    upper, lower = np.frombuffer(short, np.uint32, n), np.frombuffer(short, np.uint16, n, 4 * n)
+    return (upper.astype(np.uint64) << np.uint64(16)) | lower
+
+
 def linked_roots(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
     """For ascending sets compared whole: the smallest position that each one reaches by links."""
     size = np.array([len(s) for s in sets])
@@ -205,7 +216,7 @@ def _compare(texts: DataFrame, guests: DataFrame) -> DataFrame:
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [s.tobytes() for s in shingle_sets(batch.column(1))]
+            found = [_short(s) for s in shingle_sets(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["of", "shingles"])
 
     whole = texts.join(wanted, "doc", "left_semi").mapInArrow(sets, "of long, shingles binary").dropDuplicates(["of"])
@@ -216,7 +227,7 @@ def _compare(texts: DataFrame, guests: DataFrame) -> DataFrame:
 
     def compare(rows: pa.Table) -> pa.Table:
         ids = rows["of"].to_numpy()
-        root = linked_roots([np.frombuffer(x.as_py(), np.uint64) for x in rows["shingles"]])
+        root = linked_roots([_unpacked(x.as_py()) for x in rows["shingles"]])
         linked = root != np.arange(len(ids))
         return pa.table({"a": ids[linked], "b": ids[root[linked]]})
 
