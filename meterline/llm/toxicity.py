@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from meterline.llm.shingles import text_slices, word_hashes, word_spans
 
 # At most this many labelled rows find voters and train, those with the smallest hash of their id.
-MAX_TRAINING_ROWS = 12_000
+MAX_TRAINING_ROWS = 8_000
 MAX_TERMS = 1_000
 
 # Abusive words by theme; each list is one voter.
