@@ -35,9 +35,9 @@ from meterline.llm.shingles import mix, shingle_sets
 from meterline.llm.tables import new_folder, stored
 
 PERCENT = 75
-KEYS_AT_ONCE = 2_000_000  # keys that a task holds before it passes them on
-BYTES_PER_BUCKET = 16_000_000  # of text: about a million keys
-CHUNK_TEXTS = 1_024
+KEYS_AT_ONCE = 700_000  # keys that a task holds before it passes them on
+BYTES_PER_BUCKET = 8_000_000  # of text: about half a million keys
+CHUNK_TEXTS = 512
 # Up to this many ids of texts to compare are sent to all tasks; more are joined by a shuffle.
 BROADCAST_IDS = 500_000
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 
 SHINGLE_WORDS = 5
 # Texts are hashed together up to this many bytes; a longer text is hashed alone.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0xD6E8FEB86659FD93
