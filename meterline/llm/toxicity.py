@@ -154,8 +154,10 @@ def learn(packed: list[bytes], y: np.ndarray) -> LinearModel:
     if not len(y):
         return LinearModel(base_words, np.full(len(base_words), 4.0), -3.0)
     terms = np.frombuffer(b"".join(packed), np.uint64)
-    row = np.repeat(np.arange(len(y)), [len(p) // 8 for p in packed])
+    row = np.repeat(np.arange(len(y), dtype=np.int32), [len(p) // 8 for p in packed])
     known, code, count = np.unique(terms, return_inverse=True, return_counts=True)
+    code = code.astype(np.int32)
+    del packed, terms
     share = float(np.clip(y.mean(), 0.01, 0.5))
     toxic = np.bincount(code, y[row], len(known))
     found = surprise(count, toxic, share)
@@ -188,7 +190,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: in
     sample = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(sample, "doc_id").select("y", "text")
     rows = texts.mapInArrow(_distinct_terms, "y double, terms binary").toPandas()
-    return learn([bytes(x) for x in rows["terms"]], rows["y"].to_numpy(float))
+    return learn(rows["terms"].tolist(), rows["y"].to_numpy(float))
 
 
 def score(docs: DataFrame, model: LinearModel) -> DataFrame:
