@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.numbers import round_half_up
 from meterline.functions import times
-from meterline.functions.times import day_end, day_of, day_start
+from meterline.functions.times import day_end, day_of, day_start, ntz
 from meterline.operators import aggregates, gapfill, joins, loading, normalize
 from meterline.plans import jobs, resume
 from meterline.schema import DAY, FINAL_COLUMNS, MEASURES, RAW_COLUMNS, READING_COLUMNS
@@ -59,11 +59,15 @@ def _items(spark, data_dir):
     return landing.payload_scan(_responses(spark, data_dir))
 
 
-def _workspace_tables(spark, data_dir, with_final: bool = True):
-    """A fresh workspace with a copy of the stored raw table (and an empty final table)."""
+def _workspace_tables(spark, data_dir, with_final: bool = True, stored_before=None):
+    """A fresh workspace with a copy of the stored raw table (and an empty final table).
+
+    ``stored_before`` keeps the rows that were stored before that time.
+    """
     ws = tables.shared_workspace(spark)
     raw_path, final_path = f"{ws}/raw", f"{ws}/final"
-    tables.init_raw_table(_raw(spark, data_dir), raw_path)
+    raw = _raw(spark, data_dir)
+    tables.init_raw_table(raw if stored_before is None else raw.where(F.col("created_at") < ntz(stored_before)), raw_path)
     if with_final:
         tables.init_final_table(spark, final_path)
     return ws, raw_path, final_path
@@ -367,7 +371,8 @@ def repair_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scheduled_runs_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, raw_path, final_path = _workspace_tables(spark, data_dir)
+    first_run = _responses(spark, data_dir).agg(F.min("fetched_at")).first()[0]
+    _, raw_path, final_path = _workspace_tables(spark, data_dir, stored_before=first_run)
     return jobs.scheduled_runs_replay(spark, _responses(spark, data_dir), _read(spark, data_dir, "meter_points"),
                                       raw_path, final_path, START, 1)
 

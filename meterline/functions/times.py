@@ -17,10 +17,11 @@ STEP_MINUTES = 30
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
 # yyyy-M-dTH:m:s with a four-digit year and one- or two-digit other fields, nothing else.
-_ISO_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})T(\d{1,2}):(\d{1,2}):(\d{1,2})$"
+# There is no year 0000.
+_ISO_PATTERN = r"^(?!0000)(\d{4})-(\d{1,2})-(\d{1,2})T(\d{1,2}):(\d{1,2}):(\d{1,2})$"
 _ISO_FORMAT = "yyyy-M-d'T'H:m:s"
 _DAY_PATTERN = r"^\d{1,2}$"
-_YEAR_PATTERN = r"^\d{4}$"
+_YEAR_PATTERN = r"^(?!0000)\d{4}$"
 _CLOCK_PATTERN = r"^(\d{1,2}):(\d{1,2})$"
 
 
@@ -139,6 +140,11 @@ def as_date(value) -> _dt.date:
     return _dt.date.fromisoformat(str(value))
 
 
+def day_literal(value) -> Column:
+    """A ``date`` literal, built from ISO text so that every year from 1 on is exact."""
+    return F.lit(as_date(value).isoformat()).cast("date")
+
+
 def ntz(value) -> Column:
     """A ``timestamp_ntz`` literal, built from ISO text so no time zone is involved."""
     return F.lit(as_datetime(value).isoformat(sep=" ")).cast("timestamp_ntz")

@@ -37,18 +37,14 @@ def anti_join_new(rows: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def raw_for_span(raw: DataFrame, rows: DataFrame) -> DataFrame:
-    """The raw rows that can collide with ``rows``: only their time span.
+    """The raw rows that can collide with ``rows``: those of the calendar days they touch.
 
-    The span is two scalars computed from the batch; with a day-partitioned raw
-    table the day bounds prune every other partition before the scan.
+    The list of days is short whatever the number of rows. As text it holds any year, and
+    with a day-partitioned raw table it prunes every other partition before the scan.
     """
-    lo, hi = rows.agg(F.min("timestamp"), F.max("timestamp")).first()
-    if lo is None:
-        return raw.where(F.lit(False))
-    out = raw.where((F.col("timestamp") >= ntz(lo)) & (F.col("timestamp") <= ntz(hi)))
-    if DAY in raw.columns:
-        out = out.where(F.col(DAY).between(F.lit(lo.date()), F.lit(hi.date())))
-    return out
+    touched = rows.select(day_of("timestamp").cast("string")).distinct().collect()
+    day = F.col(DAY) if DAY in raw.columns else day_of("timestamp")
+    return raw.where(day.cast("string").isin([r[0] for r in touched if r[0] is not None]))
 
 
 def new_readings(batch: DataFrame, raw: DataFrame) -> DataFrame:
@@ -109,12 +105,12 @@ def rebuild_scope(new_rows: DataFrame, raw_after: DataFrame) -> DataFrame:
     leading slots were filled from the previous day's last reading.
     """
     inserted = new_rows.select("meter_id", day_of("timestamp").alias(DAY)).distinct()
-    first_day = inserted.agg(F.min(DAY)).first()[0]
+    first_day = inserted.agg(F.min(DAY).cast("string")).first()[0]
     if first_day is None:
         return inserted.withColumn("reason", F.lit("inserted")).where(F.lit(False))
-    later = raw_after.where(F.col("timestamp") >= ntz(first_day))
+    later = raw_after.where(day_of("timestamp") >= F.lit(first_day).cast("date"))
     if DAY in raw_after.columns:
-        later = later.where(F.col(DAY) >= F.lit(first_day))
+        later = later.where(F.col(DAY) >= F.lit(first_day).cast("date"))
         held = later.select("meter_id", DAY).distinct()
     else:
         held = later.select("meter_id", day_of("timestamp").alias(DAY)).distinct()

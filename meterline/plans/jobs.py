@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.numbers import WHITESPACE
-from meterline.functions.times import as_date, day_of, ntz
+from meterline.functions.times import as_date, as_datetime, day_literal, day_of, ntz
 from meterline.operators import gapfill
 from meterline.operators.aggregates import load_counts
 from meterline.operators.loading import (
@@ -79,9 +79,9 @@ def seed_rows(raw: DataFrame, first_day, meters: DataFrame | None = None,
     """
     first_day = as_date(first_day)
     start = _dt.datetime.combine(first_day, _dt.time())
-    recent_from = first_day - _dt.timedelta(days=recent_days)
+    recent_from = _dt.date.fromordinal(max(1, first_day.toordinal() - recent_days))
     has_day = DAY in raw.columns
-    recent_raw = raw.where(F.col(DAY).between(F.lit(recent_from), F.lit(first_day - _dt.timedelta(days=1)))) \
+    recent_raw = raw.where((F.col(DAY) >= day_literal(recent_from)) & (F.col(DAY) < day_literal(first_day))) \
         if has_day else raw.where(F.col("timestamp") >= ntz(recent_from))
     recent = gapfill.latest_rows_before(recent_raw, start)
     if meters is None:
@@ -89,7 +89,7 @@ def seed_rows(raw: DataFrame, first_day, meters: DataFrame | None = None,
     missing = meters.select("meter_id").distinct().join(recent.select("meter_id"), "meter_id", "left_anti")
     if missing.limit(1).count() == 0:
         return recent
-    old_raw = raw.where(F.col(DAY) < F.lit(recent_from)) if has_day else raw.where(F.col("timestamp") < ntz(recent_from))
+    old_raw = raw.where(F.col(DAY) < day_literal(recent_from)) if has_day else raw.where(F.col("timestamp") < ntz(recent_from))
     deep = gapfill.latest_rows_before(old_raw.join(missing, "meter_id", "left_semi"), start)
     return recent.unionByName(deep)
 
@@ -102,12 +102,12 @@ def rebuild_days(spark: SparkSession, raw_path: str, final_path: str, pairs: Dat
     if first_day is None:
         return spark.createDataFrame([], tables.FINAL_SCHEMA)
     raw = tables.read_raw(spark, raw_path)
-    scope = raw.where(F.col(DAY).between(F.lit(first_day), F.lit(last_day)))
+    scope = raw.where(F.col(DAY).between(day_literal(first_day), day_literal(last_day)))
     seeds = seed_rows(raw, first_day, pairs)
     rows = gapfill.regularize_daily(scope, now, days=pairs, seeds=seeds)
     tables.replace_days(spark, final_path, rows, pairs, (first_day, last_day))
     return (tables.read_final(spark, final_path)
-            .where(F.col(DAY).between(F.lit(first_day), F.lit(last_day)))
+            .where(F.col(DAY).between(day_literal(first_day), day_literal(last_day)))
             .join(pairs, ["meter_id", DAY], "left_semi").select(*FINAL_COLUMNS))
 
 
@@ -120,7 +120,8 @@ def incremental_run(spark: SparkSession, responses: DataFrame, meters: DataFrame
     2. Pick the landed items of the planned meter-days and normalize them.
     3. Count fetched, offered and new rows per planned day (before loading).
     4. Append new keys to raw (first arrival wins).
-    5. Rebuild the final rows of every planned day that fetched items.
+    5. Rebuild the final rows of every planned day that fetched items, and of days that an
+       earlier run loaded but stopped before rebuilding.
     """
     workspace = workspace or tables.shared_workspace(spark)
     raw = tables.read_raw(spark, raw_path)
@@ -130,8 +131,10 @@ def incremental_run(spark: SparkSession, responses: DataFrame, meters: DataFrame
     offered = _stage(normalize_readings(items).select(*READING_COLUMNS, *ARRIVAL, "request_day"),
                      f"{workspace}/batch")
     counts = _stage(load_counts(plan, items, offered, raw_for_span(raw, offered)), f"{workspace}/load-counts")
+    planned = tables.plan_rebuild(skip_empty_days(plan, items), raw_path)
     load_batch(spark, offered, raw_path, workspace, now, staged=True)
-    rebuild_days(spark, raw_path, final_path, skip_empty_days(plan, items), now)
+    rebuild_days(spark, raw_path, final_path, planned, now)
+    tables.rebuild_finished(planned, raw_path)
     return counts
 
 
@@ -157,9 +160,11 @@ def repair_days(spark: SparkSession, repair_list: DataFrame, responses: DataFram
                     f"{workspace}/repair-status")
     status.where(F.col("status") == "invalid").select("response_id", "position", "meter_id", "request_day") \
         .write.mode("overwrite").parquet(f"{workspace}/rejects")
-    appended = load_batch(spark, rows.where(F.col("timestamp").isNotNull()), raw_path, workspace, now)
+    timed = rows.where(F.col("timestamp").isNotNull())
+    load_batch(spark, timed, raw_path, workspace, now)
     raw_after = tables.read_raw(spark, raw_path)
-    scope = rebuild_scope(appended, raw_after)
+    # From the items, not from the rows appended: a rerun after a stop appends nothing.
+    scope = rebuild_scope(timed, raw_after)
     rebuild_days(spark, raw_path, final_path, scope, now)
     held = raw_after.join(wanted.select(DAY).distinct(), DAY, "left_semi").select("meter_id", DAY).distinct()
     return wanted.join(held, ["meter_id", DAY], "left_anti")
@@ -186,10 +191,10 @@ def refresh_range(spark: SparkSession, raw: str | DataFrame, final_path: str, st
     range and the seed search are pruned.
     """
     raw = tables.read_raw(spark, raw) if isinstance(raw, str) else raw
-    start_d = as_date(start)
-    later = raw.where(F.col(DAY) >= F.lit(start_d)) if DAY in raw.columns \
-        else raw.where(F.col("timestamp") >= ntz(start_d))
-    seeds = seed_rows(raw, start_d, later.select("meter_id").distinct())
+    start_d = as_datetime(start).date()
+    seeds = seed_rows(raw, start_d, tables.table_scan(raw, start_d, end).select("meter_id").distinct())
+    # Readings of the first day before the range starts are newer than those of earlier days.
+    seeds = gapfill.latest_rows_before(seeds.unionByName(tables.table_scan(raw, start_d, start)), start)
     scope = tables.table_scan(raw, start, end)
     rows = gapfill.regularize_range(scope, start, end, now, seeds=seeds)
     rows = _stage(rows, f"{tables.shared_workspace(spark)}/range-rows")

@@ -10,12 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.schema import BODY_SCHEMA, ITEM_FIELDS, RESPONSE_SCHEMA
-
-RESPONSE_COLUMNS = RESPONSE_SCHEMA.fieldNames()
-
-# Identity and arrival columns every item carries.
-ITEM_IDENTITY = ["response_id", "position", "meter_id", "request_day", "fetched_at"]
+from meterline.schema import BODY_SCHEMA, ITEM_FIELDS, ITEM_SCHEMA, RESPONSE_SCHEMA
 
 
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
@@ -24,25 +19,27 @@ def read_responses(spark: SparkSession, path: str) -> DataFrame:
 
 
 def spread_responses(responses: DataFrame) -> DataFrame:
-    """Hash-partition responses by ``response_id`` when they arrive in fewer splits
-    than the cluster has cores (a few large landing files).
-
-    Parsing is the costly step; spreading first parses in parallel, and since
-    copies of a response share its id, the de-duplication that follows finds
-    every copy in one partition and needs no second shuffle. With many input
-    splits the responses are parsed where they are read instead, and only the
-    pruned item rows are shuffled.
+    """Hash-partition responses by ``response_id``.
+
+    Parsing is the costly step, and a landing often arrives in a few large files;
+    spreading first parses in parallel. Since copies of a response share its id, the
+    de-duplication that follows finds every copy in one partition and needs no
+    second shuffle.
     """
-    spark = responses.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if responses.rdd.getNumPartitions() < cores:
-        return responses.repartition(cores, "response_id")
-    return responses
+    return responses.repartition("response_id")
 
 
 def parsed_items(responses: DataFrame) -> DataFrame:
-    """The items array of each body, or null when the body is null, cut off or lacks it."""
-    return responses.withColumn("_items", F.from_json("body", BODY_SCHEMA).getField("soLieu").getField("items"))
+    """The items array of each body, or null when the body is null, cut off or lacks it.
+
+    An array that also holds numbers, text or null does not fit the declared items. Only
+    such a body is read again, element by element; those elements have no fields.
+    """
+    strict = {"allowSingleQuotes": "false"}
+    items = F.from_json("body", BODY_SCHEMA, strict).getField("soLieu").getField("items")
+    texts = F.from_json("body", "soLieu struct<items: array<string>>", strict).getField("soLieu").getField("items")
+    mixed = F.transform(texts, lambda text: F.from_json(text, ITEM_SCHEMA, strict))
+    return responses.withColumn("_items", F.coalesce(items, mixed))
 
 
 def payload_scan(responses: DataFrame, fields=ITEM_FIELDS) -> DataFrame:

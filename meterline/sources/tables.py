@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.functions.times import as_date, as_datetime, day_of, ntz
+from meterline.functions.times import as_date, as_datetime, day_literal, day_of, ntz
 from meterline.schema import DAY, FINAL_COLUMNS, FINAL_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, with_day
 
 RAW_TABLE_SCHEMA = with_day(RAW_SCHEMA)
@@ -27,6 +27,9 @@ FINAL_TABLE_SCHEMA = with_day(FINAL_SCHEMA)
 # the table. Spark's partition discovery ignores names starting with an underscore.
 LOAD_LOG = "_load_log"
 CURSOR_LOG = "_cursor_log"
+# Meter-days to rebuild after each load, and the runs that have rebuilt theirs.
+REBUILD_LOG = "_rebuild_log"
+REBUILD_DONE = "_rebuild_done"
 
 
 def shared_workspace(spark: SparkSession) -> str:
@@ -99,19 +102,40 @@ def write_raw(rows: DataFrame, path: str, mode: str = "append") -> None:
 def init_raw_table(rows: DataFrame, path: str) -> None:
     """Create a raw table at ``path`` from existing rows, and log its ids and cursors."""
     write_raw(rows, path, mode="overwrite")
-    spark = rows.sparkSession
-    log_load(read_raw(spark, path), path)
+    stored = read_raw(rows.sparkSession, path)
+    log_ids(stored, path)
+    log_cursors(stored, path)
 
 
-def log_load(rows: DataFrame, path: str) -> None:
-    """Record an append to the raw table at ``path``: its greatest id, and each
-    meter's newest timestamp. Written before the rows themselves, so a crash
-    in between can only leave an unused id range, never a reused one."""
+def log_ids(rows: DataFrame, path: str) -> None:
+    """Record the greatest id of an append to the raw table at ``path``. Written before
+    the rows, so a stop in between leaves an unused id range, never a reused one."""
     (rows.agg(F.max("id").alias("max_id"), F.count(F.lit(1)).alias("n_rows"))
      .withColumn("logged_at", F.localtimestamp().cast("timestamp_ntz"))
      .coalesce(1).write.mode("append").parquet(f"{path}/{LOAD_LOG}"))
+
+
+def log_cursors(rows: DataFrame, path: str) -> None:
+    """Record each meter's newest timestamp of an append. Written after the rows: after a
+    stop in between, the next run plans from older cursors and skips what is stored."""
     (rows.groupBy("meter_id").agg(F.max("timestamp").alias("timestamp"))
-     .coalesce(1).write.mode("append").parquet(f"{path}/{CURSOR_LOG}"))
+     .write.mode("append").parquet(f"{path}/{CURSOR_LOG}"))
+
+
+def plan_rebuild(days: DataFrame, path: str) -> DataFrame:
+    """Note ``(meter_id, day)`` pairs to rebuild before raw at ``path`` changes; return
+    them with those of earlier runs that stopped before rebuilding."""
+    spark = days.sparkSession
+    done = [r[0] for r in spark.read.parquet(f"{path}/{REBUILD_DONE}").select("run").distinct().collect()] \
+        if path_exists(spark, f"{path}/{REBUILD_DONE}") else []
+    (days.select("meter_id", DAY).distinct().withColumn("run", F.lit(uuid.uuid4().hex))
+     .write.mode("append").parquet(f"{path}/{REBUILD_LOG}"))
+    return spark.read.parquet(f"{path}/{REBUILD_LOG}").where(~F.col("run").isin(done))
+
+
+def rebuild_finished(planned: DataFrame, path: str) -> None:
+    """Mark the runs in ``planned`` (from :func:`plan_rebuild`) as rebuilt."""
+    planned.select("run").distinct().write.mode("append").parquet(f"{path}/{REBUILD_DONE}")
 
 
 def cursor_rows(spark: SparkSession, path: str) -> DataFrame:
@@ -148,9 +172,10 @@ def last_id(spark: SparkSession, path: str) -> int:
 
 
 def append_raw(rows: DataFrame, path: str) -> None:
-    """Append rows that already carry ``id`` and ``created_at``, logging them first."""
-    log_load(rows, path)
+    """Append rows that already carry ``id`` and ``created_at``: ids are logged first, cursors last."""
+    log_ids(rows, path)
     write_raw(rows, path, mode="append")
+    log_cursors(rows, path)
 
 
 def write_final(rows: DataFrame, path: str, mode: str = "overwrite", laid_out: bool = False) -> None:
@@ -185,7 +210,7 @@ def replace_range(spark: SparkSession, final_path: str, rows: DataFrame, start,
     start_dt, end_dt = as_datetime(start), as_datetime(end)
     first_day = start_dt.date()
     last_day = end_dt.date() if end_dt.time() != _dt.time(0) else end_dt.date() - _dt.timedelta(days=1)
-    in_days = F.col(DAY).between(F.lit(first_day), F.lit(last_day))
+    in_days = F.col(DAY).between(day_literal(first_day), day_literal(last_day))
     current = read_final(spark, final_path).where(in_days)
     kept = current.where((F.col("timestamp") < ntz(start_dt)) | (F.col("timestamp") >= ntz(end_dt)))
     new_rows = rows.where((F.col("timestamp") >= ntz(start_dt)) & (F.col("timestamp") < ntz(end_dt)))
@@ -206,7 +231,7 @@ def replace_days(spark: SparkSession, final_path: str, rows: DataFrame, days: Da
     if bounds[0] is None:
         return
     first_day, last_day = bounds
-    current = read_final(spark, final_path).where(F.col(DAY).between(F.lit(first_day), F.lit(last_day)))
+    current = read_final(spark, final_path).where(F.col(DAY).between(day_literal(first_day), day_literal(last_day)))
     touched = current.join(pairs.select(DAY).distinct(), DAY, "left_semi")
     kept = touched.join(pairs, ["meter_id", DAY], "left_anti")
     new_rows = _with_day(rows.select(*FINAL_COLUMNS)).join(pairs, ["meter_id", DAY], "left_semi")

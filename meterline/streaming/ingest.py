@@ -57,19 +57,20 @@ def load_epoch(spark: SparkSession, responses: DataFrame, raw_path: str, state_p
         staged = spark.read.parquet(new_stage)
         with_ids = assign_audit_columns(staged, tables.last_id(spark, raw_path), now)
         raw_rows(with_ids).write.mode("overwrite").parquet(append_stage)
-        tables.log_load(spark.read.parquet(append_stage), raw_path)
+        tables.log_ids(spark.read.parquet(append_stage), raw_path)
     appended = spark.read.parquet(append_stage)
     if replay:
         # An earlier attempt of this epoch may have stopped before logging its
         # ids or after appending some of the rows. The logs hold maxima, so
         # logging again is harmless; the anti-join keeps rows from repeating.
-        tables.log_load(appended, raw_path)
+        tables.log_ids(appended, raw_path)
         raw = tables.read_raw(spark, raw_path)
         tables.write_raw(appended.join(raw_for_span(raw, appended).select(*KEY), KEY, "left_anti"),
                          raw_path, mode="append")
     else:
         # Staged just now against the current raw table: every row is new.
         tables.write_raw(appended, raw_path, mode="append")
+    tables.log_cursors(appended, raw_path)
     return appended
 
 
