@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from meterline.llm.vectors import matrix, usable
 
 SEGMENTS = (4, 16)
-BLOCK_ROWS = 4_096
+BLOCK_ROWS = 2_048
 
 
 def segment_statistics(x: np.ndarray, segments: int) -> np.ndarray:
@@ -44,15 +44,20 @@ def best_pairs(q: np.ndarray, q_ids: np.ndarray, x: np.ndarray, x_ids: np.ndarra
     scores = np.einsum("qd,qcd->qc", q, x[first])
     scores[np.isneginf(np.take_along_axis(bound, first, 1))] = -np.inf
     bar = np.sort(scores, 1)[:, -k] if first.shape[1] >= k else np.full(len(q), -np.inf)
-    qi, xi = np.nonzero((bound >= bar[:, None]) & ~np.isneginf(bound))
+    alive = (bound >= bar[:, None]) & ~np.isneginf(bound)
     for segments in SEGMENTS[1:]:
-        fine_q, fine_x = segment_statistics(q, segments), segment_statistics(x, segments)
-        near = np.concatenate([np.zeros(0, bool), *(
-            np.einsum("pd,pd->p", fine_q[qi[a : a + 65_536]], fine_x[xi[a : a + 65_536]]) + slack[qi[a : a + 65_536], 0] >= bar[qi[a : a + 65_536]]
-            for a in range(0, len(qi), 65_536))])
-        qi, xi = qi[near], xi[near]
-    exact = np.concatenate([np.zeros(0), *(
-        np.einsum("pd,pd->p", q[qi[a : a + 65_536]], x[xi[a : a + 65_536]]) for a in range(0, len(qi), 65_536))])
+        np.matmul(segment_statistics(q, segments), segment_statistics(x, segments).T, out=bound)
+        bound += slack
+        alive &= bound >= bar[:, None]
+    if alive.mean() > 0.02:
+        # With many survivors one product of the matrices is quicker than fetching them pair by pair.
+        np.matmul(q, x.T, out=bound)
+        alive &= bound >= bar[:, None]
+        qi, xi = np.nonzero(alive)
+        exact = bound[qi, xi]
+    else:
+        qi, xi = np.nonzero(alive)
+        exact = np.einsum("pd,pd->p", q[qi], x[xi])
     order = np.lexsort((x_ids[xi], -exact, qi))
     qi, xi, exact = qi[order], xi[order], exact[order]
     place = np.arange(len(qi)) - np.searchsorted(qi, qi)
