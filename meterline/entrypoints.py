@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from meterline.functions.numbers import round_half_up
 from meterline.functions import times
 from meterline.functions.times import day_end, day_of, day_start, ntz
-from meterline.operators import aggregates, gapfill, joins, loading, normalize
+from meterline.operators import aggregates, gapfill, joins, loading, normalize, reports
 from meterline.plans import jobs, resume
 from meterline.schema import DAY, FINAL_COLUMNS, MEASURES, RAW_COLUMNS, READING_COLUMNS
 from meterline.sources import jdbc, landing, tables
@@ -221,6 +221,33 @@ def jdbc_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return jdbc.roundtrip(_raw(spark, data_dir).select(*RAW_COLUMNS), url, "RAW_READINGS", "id")
 
 
+# ---- reports ----------------------------------------------------------------------
+
+def consumption_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy imported per meter and day, with days that have filled slots marked."""
+    return reports.consumption_daily(_raw(spark, data_dir), _read(spark, data_dir, "meter_points"))
+
+
+def billing_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billable energy per meter and month, in total and by tariff band."""
+    return reports.billing_monthly(_raw(spark, data_dir), _read(spark, data_dir, "meter_points"))
+
+
+def load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each meter's typical week: mean and peak power by weekday and half hour."""
+    return reports.load_profile(_raw(spark, data_dir))
+
+
+def stale_meters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Meters in service that have not reported for more than a day."""
+    return reports.stale_meters(_read(spark, data_dir, "meter_points"), _raw(spark, data_dir), TODAY)
+
+
+def missed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values that later deliveries corrected but loads never took over."""
+    return reports.missed_corrections(normalize.normalize_readings(_items(spark, data_dir)), _raw(spark, data_dir))
+
+
 # ---- landed responses -----------------------------------------------------------
 
 def payload_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -370,6 +397,13 @@ def repair_days(spark: SparkSession, data_dir: str) -> DataFrame:
                             raw_path, final_path, NOW)
 
 
+def legacy_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the older history table into a copy of raw; return the rows added."""
+    _, raw_path, final_path = _workspace_tables(spark, data_dir)
+    return jobs.legacy_merge(spark, _read(spark, data_dir, "legacy_readings"), _read(spark, data_dir, "meter_points"),
+                             raw_path, final_path, NOW)
+
+
 def scheduled_runs_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     first_run = _responses(spark, data_dir).agg(F.min("fetched_at")).first()[0]
     _, raw_path, final_path = _workspace_tables(spark, data_dir, stored_before=first_run)

@@ -116,10 +116,11 @@ def _expand(segments: DataFrame, minutes: int) -> DataFrame:
     )
 
 
-def daily_segments(raw: DataFrame, seeds: DataFrame | None = None, minutes: int = STEP_MINUTES) -> DataFrame:
-    summary = bucket_summary(raw, minutes)
+def daily_segments(raw: DataFrame, seeds: DataFrame | None = None, minutes: int = STEP_MINUTES,
+                   measures=MEASURES) -> DataFrame:
+    summary = bucket_summary(raw, minutes, measures)
     if seeds is not None:
-        summary = summary.withColumn("_seed", F.lit(False)).unionByName(seed_buckets(seeds, minutes))
+        summary = summary.withColumn("_seed", F.lit(False)).unionByName(seed_buckets(seeds, minutes, measures))
     return _segments(summary, day_start(day_of("bucket")), minutes)
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.times import day_of, ntz
-from meterline.schema import DAY, KEY, MEASURES, RAW_COLUMNS
+from meterline.operators.normalize import round_ingest
+from meterline.schema import DAY, ENERGY_REGISTERS, KEY, MEASURES, RAW_COLUMNS
 
 ARRIVAL_ORDER = ["fetched_at", "response_id", "position"]
 
@@ -126,11 +127,24 @@ def rebuild_scope(new_rows: DataFrame, raw_after: DataFrame) -> DataFrame:
             .unionByName(nexts.withColumn("reason", F.lit("next"))))
 
 
-def audit_preview(rows: DataFrame) -> DataFrame:
-    return rows.select("id", "meter_id", "timestamp", "created_at")
+def earlier_history(legacy: DataFrame, raw: DataFrame, meters: DataFrame) -> DataFrame:
+    """Rows of the older history table for the days before each meter's raw data begins.
+
+    ``legacy`` holds one row per key. Its energy is already multiplied by the meter's billing
+    factor, so it is divided by it again (null without a usable factor), and every measure
+    is rounded as a load rounds it.
+    """
+    begins = raw.groupBy("meter_id").agg(day_of(F.min("timestamp")).alias("_begins"))
+    factor = F.when(F.col("multiplier") != 0, F.col("multiplier"))
+    rows = (legacy.select(*KEY, *MEASURES)
+            .join(begins, "meter_id", "left")
+            .where(F.col("_begins").isNull() | (day_of("timestamp") < F.col("_begins")))
+            .join(meters.select("meter_id", "multiplier"), "meter_id", "left")
+            .select(*KEY, *[(F.col(m) / factor).alias(m) if m in ENERGY_REGISTERS else F.col(m) for m in MEASURES]))
+    return round_ingest(rows)
 
 
 __all__ = [
     "ARRIVAL_ORDER", "MEASURES", "anti_join_new", "assign_audit_columns", "classify_batch",
-    "dedupe_first_arrival", "new_readings", "raw_for_span", "raw_rows", "rebuild_scope",
+    "dedupe_first_arrival", "earlier_history", "new_readings", "raw_for_span", "raw_rows", "rebuild_scope",
 ]

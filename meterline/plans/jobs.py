@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from meterline.functions.numbers import WHITESPACE
 from meterline.functions.times import as_date, as_datetime, day_literal, day_of, ntz
 from meterline.operators import gapfill
-from meterline.operators.aggregates import load_counts
+from meterline.operators.aggregates import legacy_dedupe, load_counts
 from meterline.operators.loading import (
     assign_audit_columns,
     classify_batch,
+    earlier_history,
     new_readings,
     raw_for_span,
     raw_rows,
@@ -33,7 +34,7 @@ from meterline.operators.loading import (
 )
 from meterline.operators.normalize import normalize_readings
 from meterline.plans.resume import DEFAULT_START, responses_for_plan, resume_plan, skip_empty_days
-from meterline.schema import DAY, FINAL_COLUMNS, KEY, READING_COLUMNS
+from meterline.schema import DAY, FINAL_COLUMNS, KEY, MEASURES, READING_COLUMNS
 from meterline.sources import tables
 from meterline.sources.landing import payload_scan
 
@@ -170,6 +171,48 @@ def repair_days(spark: SparkSession, repair_list: DataFrame, responses: DataFram
     return wanted.join(held, ["meter_id", DAY], "left_anti")
 
 
+def legacy_merge(spark: SparkSession, legacy: DataFrame, meters: DataFrame, raw_path: str,
+                 final_path: str, now) -> DataFrame:
+    """Fold the older history table into raw, before each meter's first raw day; return the rows added.
+
+    The added days and each meter's next day with data are rebuilt in the final table. A
+    rerun adds nothing, and finishes the rebuild if the run before it stopped there.
+    """
+    workspace = tables.shared_workspace(spark)
+    raw = tables.read_raw(spark, raw_path)
+    rows = _stage(earlier_history(legacy_dedupe(legacy), raw, meters), f"{workspace}/history")
+    planned = tables.plan_rebuild(rebuild_scope(rows, raw), raw_path)
+    added = _stage(raw_rows(assign_audit_columns(rows, tables.last_id(spark, raw_path), now)), f"{workspace}/append")
+    tables.append_raw(added, raw_path)
+    rebuild_days(spark, raw_path, final_path, planned, now)
+    tables.rebuild_finished(planned, raw_path)
+    return added.select(*READING_COLUMNS)
+
+
+def finish_stopped_run(spark: SparkSession, raw: DataFrame, final_path: str, now) -> DataFrame:
+    """Bring the final table up to date with raw after a run stopped between load and rebuild.
+
+    The series is computed anew and compared with the stored one. Only meter-days that differ
+    are replaced; all other rows stay as they were. Returns those meter-days with their slots,
+    the slots that were missing (``n_new``) and those that had other values (``n_changed``).
+    """
+    workspace = tables.shared_workspace(spark)
+    wanted = _stage(gapfill.regularize_daily(raw, now), f"{workspace}/series")
+    content = F.struct(*MEASURES, "Is_Interpolated")
+    pairs = wanted.select(*KEY, content.alias("_new")).join(
+        tables.read_final(spark, final_path).select(*KEY, content.alias("_old")), KEY, "full")
+    is_slot, was_slot = F.col("_new").isNotNull(), F.col("_old").isNotNull()
+    behind = pairs.groupBy("meter_id", day_of("timestamp").alias(DAY)).agg(
+        F.count_if(is_slot).alias("n_slots"),
+        F.count_if(is_slot & ~was_slot).alias("n_new"),
+        F.count_if(is_slot & was_slot & ~F.col("_new").eqNullSafe(F.col("_old"))).alias("n_changed"),
+        F.count_if(~is_slot).alias("_gone"))
+    behind = _stage(behind.where(F.col("n_new") + F.col("n_changed") + F.col("_gone") > 0).drop("_gone"),
+                    f"{workspace}/behind")
+    tables.replace_days(spark, final_path, wanted, behind)
+    return behind
+
+
 def backfill_final(spark: SparkSession, raw: DataFrame, final_path: str, now) -> DataFrame:
     """Rebuild the whole final table from all raw history; return it read back.
 
@@ -237,6 +280,6 @@ def scheduled_runs_replay(spark: SparkSession, responses: DataFrame, meters: Dat
 
 
 __all__ = [
-    "KEY", "backfill_final", "incremental_run", "load_batch", "rebuild_days", "refresh_range",
+    "KEY", "backfill_final", "finish_stopped_run", "incremental_run", "legacy_merge", "load_batch", "rebuild_days", "refresh_range",
     "refresh_yesterday", "repair_days", "scheduled_runs_replay", "seed_rows",
 ]
