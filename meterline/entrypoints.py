@@ -143,7 +143,7 @@ def coalesce_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def interpolated_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gapfill.interpolated_flags(gapfill.daily_slots(_raw(spark, data_dir)))
+    return gapfill.interpolated_flags(gapfill.daily_slots(_raw(spark, data_dir), measures=[]))
 
 
 def fill_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:

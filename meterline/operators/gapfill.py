@@ -124,7 +124,8 @@ def daily_segments(raw: DataFrame, seeds: DataFrame | None = None, minutes: int
     return _segments(summary, day_start(day_of("bucket")), minutes)
 
 
-def daily_slots(raw: DataFrame, seeds: DataFrame | None = None, minutes: int = STEP_MINUTES) -> DataFrame:
+def daily_slots(raw: DataFrame, seeds: DataFrame | None = None, minutes: int = STEP_MINUTES,
+                measures=MEASURES) -> DataFrame:
     """Every slot of each meter-day holding readings, with its ``winner`` and ``prev``.
 
     Columns: ``meter_id``, ``slot``, ``winner`` (null when the half hour has no
@@ -132,7 +133,7 @@ def daily_slots(raw: DataFrame, seeds: DataFrame | None = None, minutes: int = S
     hold all history before the days of interest, or ``seeds`` must give each
     meter's latest reading before the earliest day in ``raw``.
     """
-    return _expand(daily_segments(raw, seeds, minutes), minutes)
+    return _expand(daily_segments(raw, seeds, minutes, measures), minutes)
 
 
 def range_slots(raw: DataFrame, start, end, seeds: DataFrame | None = None,
