@@ -19,13 +19,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from meterline.llm.shingles import text_slices, word_hashes, word_spans
+from meterline.llm.tables import new_folder, stored
 
 # At most this many labelled rows find voters and train, those with the smallest hash of their id.
-MAX_TRAINING_ROWS = 8_000
+MAX_TRAINING_ROWS = 12_000
 MAX_TERMS = 1_000
 
 # Abusive words by theme; each list is one voter.
@@ -61,6 +62,10 @@ def word_terms(words: str) -> np.ndarray:
     return word_hashes(data, begins, ends)
 
 
+GIVEN_LISTS = [word_terms(words) for words in WORD_LISTS.values()]
+GIVEN_TERMS = np.unique(np.concatenate(GIVEN_LISTS))
+
+
 def _distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``(y, text)`` to ``(y, the text's distinct terms as packed 64-bit hashes)``."""
     for batch in batches:
@@ -73,6 +78,16 @@ def _distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["y", "terms"])
 
 
+def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(y, packed terms)`` to ``(term, texts that hold it, toxic ones among them)``, summed per batch."""
+    for batch in batches:
+        packed = batch.column(1).to_pylist()
+        y = np.repeat(batch.column(0).to_numpy(), [len(p) // 8 for p in packed])
+        known, code, count = np.unique(np.frombuffer(b"".join(packed), np.uint64), return_inverse=True, return_counts=True)
+        toxic = np.bincount(code, y, len(known)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(known.view(np.int64)), pa.array(count), pa.array(toxic)], ["term", "texts", "toxic"])
+
+
 @dataclass(frozen=True)
 class LinearModel:
     """Weights of terms, ascending by hash, and a base value."""
@@ -98,12 +113,26 @@ class LinearModel:
         return 1 / (1 + np.exp(-np.concatenate(parts)))
 
 
-def surprise(with_term: np.ndarray, toxic_with_term: np.ndarray, share: float) -> np.ndarray:
-    """How unlikely it is that a term's texts are toxic so often by chance (log-likelihood ratio); 0 if not more often."""
-    a, b = toxic_with_term, with_term - toxic_with_term
-    with np.errstate(divide="ignore", invalid="ignore"):
-        found = np.where(a > 0, a * np.log(a / (with_term * share)), 0) + np.where(b > 0, b * np.log(b / (with_term * (1 - share))), 0)
-    return np.where(a > with_term * share, found, 0)
+def surprise(texts: Column, toxic: Column, share: float) -> Column:
+    """How unlikely it is that chance makes so many of a term's texts toxic (log-likelihood ratio)."""
+    clean = texts - toxic
+    return toxic * F.log(toxic / (texts * share)) + F.when(clean > 0, clean * F.log(clean / (texts * (1 - share)))).otherwise(0.0)
+
+
+def telling_terms(rows: DataFrame, share: float) -> np.ndarray:
+    """The terms that mark toxic texts, at most ``MAX_TERMS``, the most surprising first.
+
+    Beyond the logarithm of the number of terms tried, chance alone explains no term.
+    Nearly all texts of a term must also be toxic: a word that only leans that way marks
+    a topic or language, and many such words in one list fire on any text.
+    """
+    tried = Observation()
+    counts = rows.mapInArrow(_term_counts, "term long, texts long, toxic long").groupBy("term").agg(
+        F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic")).observe(tried, F.count(F.lit(1)).alias("terms"))
+    best = counts.where("toxic > 0.9 * texts").select("term", surprise(F.col("texts"), F.col("toxic"), share).alias("found"))
+    best = best.orderBy(F.desc("found"), "term").limit(MAX_TERMS).collect()
+    least = np.log(max(1, tried.get["terms"])) + 3
+    return np.array([r.term for r in best if r.found > least], np.int64).view(np.uint64)
 
 
 def label_posteriors(votes: np.ndarray, marks: np.ndarray, share: float, steps: int = 10) -> np.ndarray:
@@ -147,50 +176,53 @@ def _fit(rows: np.ndarray, terms: np.ndarray, y: np.ndarray, n_terms: int, steps
     return weights[:-1], float(weights[-1])
 
 
-def learn(packed: list[bytes], y: np.ndarray) -> LinearModel:
-    """Find voters, label the sample with them and fit the linear model."""
-    given = [word_terms(words) for words in WORD_LISTS.values()]
-    base_words = np.unique(np.concatenate(given))
-    if not len(y):
-        return LinearModel(base_words, np.full(len(base_words), 4.0), -3.0)
-    terms = np.frombuffer(b"".join(packed), np.uint64)
-    row = np.repeat(np.arange(len(y), dtype=np.int32), [len(p) // 8 for p in packed])
-    known, code, count = np.unique(terms, return_inverse=True, return_counts=True)
-    code = code.astype(np.int32)
-    del packed, terms
-    share = float(np.clip(y.mean(), 0.01, 0.5))
-    toxic = np.bincount(code, y[row], len(known))
-    found = surprise(count, toxic, share)
-    # Beyond the logarithm of the number of terms tried, chance alone explains no term.
-    # Nearly all texts of a term must also be toxic: a word that only leans that way marks
-    # a topic or language, and many such words in one list fire on any text.
-    strong = np.flatnonzero((found > np.log(len(known)) + 3) & (toxic > 0.9 * count))
-    strong = strong[np.argsort(-found[strong], kind="stable")][:MAX_TERMS]
-    used = np.union1d(known[strong], base_words)
-    place = np.searchsorted(used, known)
-    place[place == len(used)] = 0
-    keep = (used[place] == known)[code]
-    row, term = row[keep], place[code[keep]]
+def learn(packed: list[bytes], y: np.ndarray, strong: np.ndarray) -> LinearModel:
+    """Label the sample by its voters and fit the linear model.
+
+    ``packed`` has the terms of each text that are in ``strong`` or the given lists.
+    """
+    used = np.union1d(strong, GIVEN_TERMS)
+    row = np.repeat(np.arange(len(y)), [len(p) // 8 for p in packed])
+    term = np.searchsorted(used, np.frombuffer(b"".join(packed), np.uint64))
     # Voters: the given lists, and the found terms dealt into lists of neighbours in strength.
-    lists = [np.searchsorted(used, words) for words in given]
-    lists += [np.searchsorted(used, part) for part in np.array_split(known[strong], min(len(strong), 48)) if len(part)]
+    lists = [np.searchsorted(used, words) for words in GIVEN_LISTS]
+    lists += [np.searchsorted(used, part) for part in np.array_split(strong, min(len(strong), 48) or 1) if len(part)]
     votes = np.zeros((len(y), len(lists)))
     for k, members in enumerate(lists):
         votes[row[np.isin(term, members)], k] = 1
-    weights, base = _fit(row, term, label_posteriors(votes, y, share), len(used))
+    weights, base = _fit(row, term, label_posteriors(votes, y, _toxic_share(y.mean())), len(used))
     seen = np.bincount(term, minlength=len(used)) > 0
     # A given word that the sample never shows keeps the usual weight of its list.
-    weights = np.where(~seen & np.isin(used, base_words), max(4.0, 1.5 - base), weights)
+    weights = np.where(~seen & np.isin(used, GIVEN_TERMS), max(4.0, 1.5 - base), weights)
     return LinearModel(used, weights, base)
 
 
+def _toxic_share(mean: float) -> float:
+    return float(np.clip(mean, 0.01, 0.5))
+
+
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int = MAX_TRAINING_ROWS) -> LinearModel:
-    """Train on labelled documents; beyond ``max_rows``, those with the smallest hash of their id."""
+    """Train on labelled documents; beyond ``max_rows``, those with the smallest hash of their id.
+
+    Spark counts the sample's terms; only the telling ones of each text reach the driver.
+    """
     known = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("double").alias("y"))
     sample = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(sample, "doc_id").select("y", "text")
-    rows = texts.mapInArrow(_distinct_terms, "y double, terms binary").toPandas()
-    return learn(rows["terms"].tolist(), rows["y"].to_numpy(float))
+    rows = stored(texts.mapInArrow(_distinct_terms, "y double, terms binary"), new_folder(docs.sparkSession))
+    mean = rows.agg(F.avg("y")).first()[0]
+    if mean is None:
+        return LinearModel(GIVEN_TERMS, np.full(len(GIVEN_TERMS), 4.0), -3.0)
+    strong = telling_terms(rows, _toxic_share(mean))
+    used = np.union1d(strong, GIVEN_TERMS)
+
+    def telling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = [np.intersect1d(np.frombuffer(p, np.uint64), used, assume_unique=True).tobytes() for p in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.binary())], ["y", "terms"])
+
+    found = rows.mapInArrow(telling, "y double, terms binary").toPandas()
+    return learn(found["terms"].tolist(), found["y"].to_numpy(float), strong)
 
 
 def score(docs: DataFrame, model: LinearModel) -> DataFrame:
