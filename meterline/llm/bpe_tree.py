@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.pieces import Encoder, byte_of_character, special_tokens, split_pieces, split_specials
+from meterline.llm.tables import map_batches
 
 # Pieces longer than this many characters are cut into leaves of half that to all of it.
 LEAF_CHARS = 1024
@@ -137,4 +138,4 @@ def _coded(docs: DataFrame, tokenizer_path: str, id_column: str, columns: str, r
 
     kind = docs.schema[id_column].dataType.simpleString()
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
-    return docs.select(F.col(id_column).alias("id"), text).mapInArrow(rows, f"id {kind}, {columns}").withColumnRenamed("id", id_column)
+    return map_batches(docs.select(F.col(id_column).alias("id"), text), rows, f"id {kind}, {columns}").withColumnRenamed("id", id_column)

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from meterline.llm.components import components, local_roots
 from meterline.llm.shingles import mix, shingle_sets
-from meterline.llm.tables import new_folder, stored
+from meterline.llm.tables import map_batches, new_folder, stored
 
 PERCENT = 75
 KEYS_AT_ONCE = 700_000  # keys that a task holds before it passes them on
@@ -187,7 +187,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc"), F.col("text").cast("string").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(64, size // BYTES_PER_BUCKET)
-    packed = texts.mapInArrow(_sketched(buckets), "bucket int, about boolean, a binary, b binary, c binary, d binary")
+    packed = map_batches(texts, _sketched(buckets), "bucket int, about boolean, a binary, b binary, c binary, d binary")
     met = stored(packed.groupBy("bucket").applyInArrow(_meet, "key long, doc long, n long, d1 long, d2 long"), folder)
 
     about = met.where(F.col("key").isNull()).select("doc", "n", "d1", "d2")
@@ -219,7 +219,7 @@ def _compare(texts: DataFrame, guests: DataFrame) -> DataFrame:
             found = [_short(s) for s in shingle_sets(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["of", "shingles"])
 
-    whole = texts.join(wanted, "doc", "left_semi").mapInArrow(sets, "of long, shingles binary").dropDuplicates(["of"])
+    whole = map_batches(texts.join(wanted, "doc", "left_semi"), sets, "of long, shingles binary").dropDuplicates(["of"])
     chunks = guests.groupBy("host").agg(F.ceil(F.count("*") / CHUNK_TEXTS).alias("chunks"))
     dealt = guests.join(chunks, "host").withColumn("own", F.pmod(F.xxhash64("of"), "chunks")).withColumn(
         "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))

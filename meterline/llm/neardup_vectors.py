@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.components import components, local_roots
-from meterline.llm.tables import new_folder, stored
+from meterline.llm.tables import map_batches, new_folder, stored
 from meterline.llm.vectors import matrix, usable
 
 PIVOTS = 48  # at most 62: the pivots of a vector are kept as bits of a long
@@ -87,7 +87,7 @@ def _links(classes: DataFrame, threshold: float) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column(0), flat, pa.array(bits)], ["id", "pivots", "bits"])
 
     kinds = "id long, pivots array<int>, bits long"
-    described = classes.select("id", "embedding").mapInArrow(index, kinds)
+    described = map_batches(classes.select("id", "embedding"), index, kinds)
     posted = classes.join(described, "id").select(
         "id", "label", "copies", "embedding", "bits", F.size("embedding").alias("width"), F.explode("pivots").alias("pivot"))
     lists = posted.groupBy("label", "width", "pivot").agg(F.ceil(F.count("*") / CHUNK_ROWS).alias("chunks"))

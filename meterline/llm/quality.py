@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.shingles import text_slices, word_hashes, word_spans
+from meterline.llm.tables import map_batches
 
 # Character classes counted per byte; bytes beyond ASCII count as letters without case.
 _CLASSES = ("lower", "upper", "digit", "space", "newline", "stop", "exclaim", "bar", "sign", "other", "wide")
@@ -94,7 +95,7 @@ def document_statistics(docs: DataFrame, id_column: str = "doc_id") -> DataFrame
 
     kind = docs.schema[id_column].dataType.simpleString()
     found = docs.select(F.col(id_column).alias("id"), F.col("text").cast("string").alias("text"))
-    return found.mapInArrow(rows, f"id {kind}, statistics array<double>").withColumnRenamed("id", id_column)
+    return map_batches(found, rows, f"id {kind}, statistics array<double>").withColumnRenamed("id", id_column)
 
 
 @dataclass(frozen=True)
@@ -187,4 +188,4 @@ def score(statistics: DataFrame, trees: Trees) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(trees.scores(x))], ["doc_id", "score"])
 
     kind = statistics.schema["doc_id"].dataType.simpleString()
-    return statistics.select("doc_id", "statistics").mapInArrow(scored, f"doc_id {kind}, score double")
+    return map_batches(statistics.select("doc_id", "statistics"), scored, f"doc_id {kind}, score double")

@@ -9,9 +9,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meterline.sources.tables import shared_workspace
 
+# Rows go to Python in batches of about this many bytes, whatever the length of their texts.
+BATCH_BYTES = 4 << 20
+
+
+def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], columns: str | StructType) -> DataFrame:
+    """``df.mapInArrow`` with batches of ``BATCH_BYTES``; sets that limit for the session."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return df.mapInArrow(function, columns)
+
 
 def stored(df: DataFrame, folder: str) -> DataFrame:
     """``df`` written once as Parquet below ``folder`` and read back.
@@ -37,7 +47,7 @@ def where_text(docs: DataFrame, keep: Callable[[pa.Array], np.ndarray]) -> DataF
         for batch in batches:
             yield batch.filter(pa.array(keep(batch.column(at))))
 
-    return docs.mapInArrow(kept, docs.schema)
+    return map_batches(docs, kept, docs.schema)
 
 
 def without_ids(docs: DataFrame, ids: DataFrame, most: int = 500_000) -> DataFrame:

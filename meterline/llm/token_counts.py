@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.pieces import REMEMBERED, Encoder, special_tokens, split_pieces, split_specials
+from meterline.llm.tables import map_batches
 
 # Texts whose pieces are looked up together.
 TEXTS_AT_ONCE = 256
@@ -49,4 +50,4 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id"
     kind = docs.schema[id_column].dataType.simpleString()
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     found = docs.select(F.col(id_column).alias("id"), text.alias("text"), F.octet_length(text).cast("long").alias("n_bytes"))
-    return found.mapInArrow(counted, f"id {kind}, n_bytes long, n_tokens long").withColumnRenamed("id", id_column)
+    return map_batches(found, counted, f"id {kind}, n_bytes long, n_tokens long").withColumnRenamed("id", id_column)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from meterline.llm.shingles import text_slices, word_hashes, word_spans
-from meterline.llm.tables import new_folder, stored
+from meterline.llm.tables import map_batches, new_folder, stored
 
 # At most this many labelled rows find voters and train, those with the smallest hash of their id.
 MAX_TRAINING_ROWS = 12_000
@@ -127,7 +127,7 @@ def telling_terms(rows: DataFrame, share: float) -> np.ndarray:
     a topic or language, and many such words in one list fire on any text.
     """
     tried = Observation()
-    counts = rows.mapInArrow(_term_counts, "term long, texts long, toxic long").groupBy("term").agg(
+    counts = map_batches(rows, _term_counts, "term long, texts long, toxic long").groupBy("term").agg(
         F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic")).observe(tried, F.count(F.lit(1)).alias("terms"))
     best = counts.where("toxic > 0.9 * texts").select("term", surprise(F.col("texts"), F.col("toxic"), share).alias("found"))
     best = best.orderBy(F.desc("found"), "term").limit(MAX_TERMS).collect()
@@ -209,7 +209,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: in
     known = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("double").alias("y"))
     sample = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(sample, "doc_id").select("y", "text")
-    rows = stored(texts.mapInArrow(_distinct_terms, "y double, terms binary"), new_folder(docs.sparkSession))
+    rows = stored(map_batches(texts, _distinct_terms, "y double, terms binary"), new_folder(docs.sparkSession))
     mean = rows.agg(F.avg("y")).first()[0]
     if mean is None:
         return LinearModel(GIVEN_TERMS, np.full(len(GIVEN_TERMS), 4.0), -3.0)
@@ -221,7 +221,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: in
             kept = [np.intersect1d(np.frombuffer(p, np.uint64), used, assume_unique=True).tobytes() for p in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.binary())], ["y", "terms"])
 
-    found = rows.mapInArrow(telling, "y double, terms binary").toPandas()
+    found = map_batches(rows, telling, "y double, terms binary").toPandas()
     return learn(found["terms"].tolist(), found["y"].to_numpy(float), strong)
 
 
@@ -233,4 +233,4 @@ def score(docs: DataFrame, model: LinearModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.scores(batch.column(1)))], ["doc_id", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(scored, f"doc_id {kind}, score double")
+    return map_batches(docs.select("doc_id", F.col("text").cast("string").alias("text")), scored, f"doc_id {kind}, score double")
