@@ -32,14 +32,25 @@ def spread_responses(responses: DataFrame) -> DataFrame:
 def parsed_items(responses: DataFrame) -> DataFrame:
     """The items array of each body, or null when the body is null, cut off or lacks it.
 
+    Spark's parser stops after the first JSON value and ignores what follows. The body is
+    therefore read as one field of an object with an end mark: text after the body's own
+    object breaks the outer one or hides the mark, and such a body has no items.
+
     An array that also holds numbers, text or null does not fit the declared items. Only
     such a body is read again, element by element; those elements have no fields.
     """
     strict = {"allowSingleQuotes": "false"}
-    items = F.from_json("body", BODY_SCHEMA, strict).getField("soLieu").getField("items")
-    texts = F.from_json("body", "soLieu struct<items: array<string>>", strict).getField("soLieu").getField("items")
+    whole = F.concat(F.lit('{"body":'), F.col("body"), F.lit(',"end":1}'))
+
+    def items_of(body_type: str):
+        # The filter reads the parsed value twice without parsing it twice.
+        parsed = F.from_json(whole, f"body {body_type}, end int", strict)
+        complete = F.get(F.filter(F.array(parsed), lambda p: p["end"] == 1), F.lit(0))
+        return complete["body"]["soLieu"]["items"]
+
+    texts = items_of("struct<soLieu: struct<items: array<string>>>")
     mixed = F.transform(texts, lambda text: F.from_json(text, ITEM_SCHEMA, strict))
-    return responses.withColumn("_items", F.coalesce(items, mixed))
+    return responses.withColumn("_items", F.coalesce(items_of(BODY_SCHEMA.simpleString()), mixed))
 
 
 def payload_scan(responses: DataFrame, fields=ITEM_FIELDS) -> DataFrame:

@@ -85,6 +85,14 @@ def test_elements_that_are_no_objects_are_rows_without_fields(spark):
     assert [(r.response_id, r.position, r.ngaygio) for r in rows] == [(0, 0, "a"), (0, 1, None), (0, 2, "b"), (0, 3, None), (0, 4, None)]
 
 
+def test_bodies_with_text_after_their_object_give_no_rows(spark):
+    # Deliberately damaged bodies, made up for this test; only the first is whole.
+    good = _body(_item("a"))
+    bodies = [f" {good}\n", f"{good} x", good + "}", good + "]", f"{good},{good}", f"{good}{good}", f"[{good}]"]
+    rows = payload_scan(_responses(spark, [("M1", DAYS[0], b) for b in bodies])).collect()
+    assert [(r.response_id, r.position, r.ngaygio) for r in rows] == [(0, 0, "a")]
+
+
 @pytest.mark.parametrize("start", ["00:00", "00:30", "10:00"])
 def test_range_refresh_equals_the_range_operator(spark, tmp_dir, start):
     times = ["2026-01-06 22:00:00", "2026-01-07 00:10:00", "2026-01-07 09:10:00", "2026-01-07 12:40:00"]
