@@ -3,9 +3,12 @@
 Each record is hashed where it lies. The hashes of the records that begin in one range of
 offsets, in order, give the range's hash; neighbouring ranges are hashed together level by
 level up to one root per file. Two replicas are compared from the roots down, and only the
-children of nodes that differ are looked at, to the records that are changed, missing or
-surplus. A node has at most the records of 64 KiB or 16 children below it (the root: one
-per 4 GiB), so a file of any size is spread over many tasks.
+children of nodes that differ are looked at. A node has at most the records of 64 KiB or 16
+children below it (the root: one per 4 GiB), so a file of any size is spread over many tasks.
+
+A lost, added or resized record moves all later ones of its file. Below the nodes that
+differ, records are therefore matched by id and digest wherever they lie, and only those
+that are changed, missing or surplus are reported.
 
 Null addresses and bodies are written as empty. Repeated ids are records of their own.
 Files that only one replica has are reported record by record. An empty replica differs
@@ -66,10 +69,11 @@ def tree(records: DataFrame) -> DataFrame:
 
 
 def audit(one: DataFrame, other: DataFrame) -> DataFrame:
-    """Records in which two replicas differ: ``(file, offset, problem, record_id, length, digest, other_length, other_digest)``.
+    """Records in which two replicas differ: ``(file, offset, problem, record_id, length, digest, other_offset, other_length, other_digest)``.
 
     Both sides have the columns of :func:`record_hashes`. ``problem`` is ``changed``,
-    ``missing`` (only in the first) or ``surplus`` (only in the second).
+    ``missing`` (only in the first) or ``surplus`` (only in the second). ``offset`` is the
+    place in the first replica, for surplus records that in the second.
     """
     folder = new_folder(one.sparkSession)
     one, other = stored(one, folder), stored(other, folder)
@@ -84,7 +88,23 @@ def audit(one: DataFrame, other: DataFrame) -> DataFrame:
         differ = met.where(~F.col("hash").eqNullSafe(F.col("other_hash")))
         suspects = stored(differ.select("file", F.col("node").alias("up")), folder)
     records = [side.withColumn("up", F.shiftright("offset", LEVELS[0])).join(suspects, ["file", "up"], "left_semi").drop("up") for side in (one, other)]
-    second = records[1].select("file", "offset", F.col("record_id").alias("other_id"), F.col("length").alias("other_length"), F.col("digest").alias("other_digest"))
-    problem = F.when(F.col("other_digest").isNull(), "missing").when(F.col("digest").isNull(), "surplus").otherwise("changed")
-    return records[0].join(second, ["file", "offset"], "full").where(~F.col("digest").eqNullSafe(F.col("other_digest"))).select(
-        "file", "offset", problem.alias("problem"), F.coalesce("record_id", "other_id").alias("record_id"), "length", "digest", "other_length", "other_digest")
+    return _differences(*records)
+
+
+def _differences(one: DataFrame, other: DataFrame) -> DataFrame:
+    """What is left of two sets of records when equal ones are taken out in pairs."""
+    same = ["file", "record_id", "digest", "length"]
+    both = one.withColumn("side", F.lit(1)).unionByName(other.withColumn("side", F.lit(-1)))
+    # Records in their old place go first, so that of several equal ones the right one is left.
+    moved = both.groupBy(*same, "offset").agg(F.sum("side").alias("side")).where("side != 0")
+    copy = F.row_number().over(Window.partitionBy(*same, "side").orderBy("offset"))
+    left = moved.withColumn("copy", copy).groupBy(*same, "copy").agg(F.sum("side").alias("side"), F.min("offset").alias("offset")).where("side != 0")
+    # The rest of an id's records are changed as far as both sides have one.
+    turn = F.row_number().over(Window.partitionBy("file", "record_id", "side").orderBy("offset"))
+    found = F.struct("offset", "length", "digest")
+    met = left.withColumn("turn", turn).groupBy("file", "record_id", "turn").agg(
+        F.max(F.when(F.col("side") > 0, found)).alias("a"), F.max(F.when(F.col("side") < 0, found)).alias("b"))
+    problem = F.when(F.col("b").isNull(), "missing").when(F.col("a").isNull(), "surplus").otherwise("changed")
+    return met.select(
+        "file", F.coalesce("a.offset", "b.offset").alias("offset"), problem.alias("problem"), "record_id", "a.length", "a.digest",
+        F.col("b.offset").alias("other_offset"), F.col("b.length").alias("other_length"), F.col("b.digest").alias("other_digest"))

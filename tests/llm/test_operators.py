@@ -135,6 +135,19 @@ def test_audit_finds_changed_missing_and_surplus_records(spark):
     assert warc.audit(records, records).count() == 0
 
 
+def test_audit_finds_damage_that_moves_later_records(spark):
+    rows = [(k, f"http://x/{k}", "body " * (k % 50 + 400)) for k in range(300)]
+    # Made-up damage: one page lost, one cut short, one changed after them, one stored twice, one put in.
+    damaged = [(k, url, {20: "body", 60: "BODY " * 410}.get(k, html)) for k, url, html in rows if k != 7]
+    damaged += [rows[130], (150, "http://x/new", "new")]
+    schema = "page_id long, url string, html string"
+    one, other = (warc.record_hashes(spark.createDataFrame(side, schema), records_per_file=100) for side in (rows, damaged))
+    found = warc.audit(one, other).collect()
+    assert sorted((r.record_id, r.problem) for r in found) == [(7, "missing"), (20, "changed"), (60, "changed"), (130, "surplus"), (150, "surplus")]
+    places = {(r.record_id, r.digest): r.offset for r in other.collect()}
+    assert all(r.other_offset == places[r.record_id, r.other_digest] for r in found if r.problem == "changed")
+
+
 def test_classifiers_on_held_out_rows(spark):
     texts, bad, toxic = [], [], []
     for k in range(600):
