@@ -2,7 +2,7 @@
 
 A vector is described by its nearest reference points (pivots) in order. An inverted list
 holds the vectors of one label that have a pivot among their nearest; vectors that share
-enough pivots are compared exactly. The pivots come from a bounded sample, but every vector
+a pivot are compared exactly. The pivots come from a bounded sample, but every vector
 is indexed. A pair that meets in several lists is counted in the first one only. Long lists
 are cut into chunks, and every pair of chunks is a group of its own, so that no task holds
 a whole list and no pair is left out. A group returns each vector's number of links and a
@@ -27,7 +27,6 @@ from meterline.llm.vectors import matrix, usable
 
 PIVOTS = 48  # at most 62: the pivots of a vector are kept as bits of a long
 NEAREST = 6
-SHARED = 2
 SAMPLE_ROWS = 4_096
 CHUNK_ROWS = 2_048
 
@@ -107,9 +106,8 @@ def _links(classes: DataFrame, threshold: float) -> DataFrame:
             part = left[first : first + 256]
             p, q = np.nonzero(x[part] @ x[right].T >= threshold)
             p, q = part[p], right[q]
-            both = bits[p] & bits[q]
             # Once for each pair: in the first list that both are in.
-            keep = (both & lower == 0) & (np.bitwise_count(both) >= min(SHARED, NEAREST)) & ((p < q) if i == j else True)
+            keep = (bits[p] & bits[q] & lower == 0) & ((p < q) if i == j else True)
             a.append(p[keep]), b.append(q[keep])
         a, b = np.concatenate(a), np.concatenate(b)
         ids = rows["id"].to_numpy()

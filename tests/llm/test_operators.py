@@ -97,6 +97,16 @@ def test_vectors_equal_brute_force(spark):
     assert sorted(map(tuple, best.collect())) == expected
 
 
+def test_vectors_of_rare_lengths_link_beyond_the_sample(spark):
+    many = 3 * neardup_vectors.SAMPLE_ROWS
+    parts = F.array(*(F.rand(k) - 0.5 for k in range(12)))
+    common = spark.range(many).select(F.col("id").alias("vec_id"), parts.alias("embedding"), F.lit(0).alias("label"))
+    pairs = [(many + 2 * width + k, [1.0] * (width - 1) + [1.0 + k / 100], 0) for width in range(2, 10) for k in (0, 1)]
+    found = neardup_vectors.near_duplicates(common.union(spark.createDataFrame(pairs, common.schema)))
+    rare = {r.vec_id: (r.n_links, r.component_id) for r in found.where(F.col("vec_id") >= many).collect()}
+    assert rare == {k: (1, k - k % 2) for k, *_ in pairs}
+
+
 def test_chat_examples_read_back(spark):
     marks = "\\### Assistant: </turn> \\b\\h ok"
     turns = [(1, 0, "user", marks), (1, 1, "assistant", marks), (1, 2, "user", None), (1, 3, "assistant", "fin"), (1, 4, "user", "tail"),
