@@ -95,9 +95,21 @@ def harmless_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id."""
-    found = neardup_texts.near_duplicates(docs)
-    return without_ids(docs, stored(found.where("doc_id != component_id").select("doc_id"), new_folder(spark)))
+    """One document of each group of near-duplicates: the one with the smallest id.
+
+    Rows that repeat an id or have none are documents of their own.
+    """
+    folder = new_folder(spark)
+    if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").count() == 0:
+        found = neardup_texts.near_duplicates(docs)
+        return without_ids(docs, stored(found.where("doc_id != component_id").select("doc_id"), folder))
+    # Row numbers hold only for one reading of the rows, so they are written down with them.
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("doc_id"), F.struct("*").alias("doc")), folder)
+    found = stored(neardup_texts.near_duplicates(rows.select("doc_id", "doc.text")), folder)
+    order = F.struct(F.col("own").isNull(), "own", "doc_id")
+    first = found.join(rows.select("doc_id", F.col("doc.doc_id").alias("own")), "doc_id").groupBy("component_id").agg(F.min(order).alias("first"))
+    others = found.join(first.select("first.doc_id"), "doc_id", "left_anti")
+    return without_ids(rows, stored(others.select("doc_id"), folder)).select("doc.*")
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from meterline.llm import bpe_tree, chat, mixing, neardup_texts, neardup_vectors, quality, token_counts, topk, toxicity, warc
+from meterline.llm import bpe_tree, chat, entrypoints, mixing, neardup_texts, neardup_vectors, quality, token_counts, topk, toxicity, warc
 from meterline.llm.pieces import load_tokenizer
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -72,6 +72,14 @@ def test_near_duplicate_texts_equal_brute_force(spark):
     assert [found[k].component_id for k in range(len(texts))] == root
 
 
+def test_one_document_of_a_group_stays_whatever_the_ids(spark):
+    a, b, c = (" ".join(_words(k, 60)) for k in (1, 2, 3))
+    rows = [(3, a + " end"), (3, b), (2, a), (1, a), (1, a), (None, a), (None, c), (4, None), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [tuple(r) for r in entrypoints.distinct_documents(spark, docs, "").collect()]
+    assert sorted(left, key=str) == sorted([(1, a), (3, b), (None, c), (4, None), (4, None)], key=str)
+
+
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(12, 16))
