@@ -113,10 +113,15 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document, those of small sources up to twice."""
-    return mixing.mix(docs, repetition_limit=2.0).select(docs.columns)
+    """Every document, those of small sources up to twice, in the order of reading.
+
+    ``epoch`` and ``position`` stay, as a table's files may be read in any order.
+    """
+    return mixing.mix(docs, repetition_limit=2.0).orderBy("position", F.xxhash64("doc_id", "epoch"))
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The token ids of every document, as packed little-endian unsigned 32-bit integers."""
-    return bpe_tree.encode_texts(docs, _tokenizer()).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
+    """The token ids of every document, as packed little-endian unsigned 32-bit integers, with its place in the order."""
+    reading = F.struct(*(c for c in ("doc_id", "epoch", "position") if c in docs.columns)).alias("reading")
+    return bpe_tree.encode_texts(docs.select(reading, "text"), _tokenizer(), "reading").select(
+        "reading.*", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"))

@@ -143,6 +143,17 @@ def test_mixing_reads_every_document_within_the_limit(spark):
     assert abs(halves["large"] - 100) <= 25 and abs(halves[None] - 100) <= 25
 
 
+def test_mixed_documents_come_in_the_order_of_reading(spark):
+    docs = _docs(spark, ["w " * 20] * 300, "large").union(_docs(spark, ["w " * 20] * 30, "small").withColumn("doc_id", F.col("doc_id") + 1000))
+    mixed = entrypoints.mixed_documents(spark, docs, "")
+    read = mixed.collect()
+    small = [k for k, r in enumerate(read) if r.source == "small"]
+    assert all(read[a].doc_id != read[b].doc_id for a, b in zip(small, small[1:]))
+    assert sum(b - a > 1 for a, b in zip(small, small[1:])) >= 15
+    coded = entrypoints.encoded_documents(spark, mixed, "").collect()
+    assert sorted((r.position, r.epoch, r.doc_id) for r in coded) == sorted((r.position, r.epoch, r.doc_id) for r in read)
+
+
 def test_audit_finds_changed_missing_and_surplus_records(spark):
     rows = [(k, f"http://x/{k}", None if k == 3 else "body " * (k % 50)) for k in range(300)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
