@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import bpe_tree, mixing, neardup_texts, neardup_vectors, quality, topk, toxicity
+from meterline.llm import alignment, bpe_tree, curve_shards, mixing, neardup_texts, neardup_vectors, quality, topk, toxicity
 from meterline.llm.tables import new_folder, stored, where_text, without_ids
 from meterline.llm.token_counts import count_tokens
 
@@ -16,8 +16,8 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def _tokenizer() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def _tokenizer(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _fold(folds: int) -> Column:
@@ -80,6 +80,21 @@ def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return neardup_texts.near_duplicates(_table(spark, data_dir, "documents"))
 
 
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 40 shards of equal row counts, near in source, language and length."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    docs = _table(spark, data_dir, "documents").select(
+        "doc_id", "source", "lang", "n_chars", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    found = curve_shards.curve_shards(docs, ["source", "lang", "n_chars"], 40, new_folder(spark))
+    return found.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def tokenizer_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a SentencePiece vocabulary align on every document."""
+    groups = alignment.token_groups(_table(spark, data_dir, "documents"), _tokenizer(), _tokenizer("piece_bpe_32k.model"))
+    return alignment.link_statistics(groups, new_folder(spark))
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents whose quality score is at least 0.3."""
     labels = _table(spark, data_dir, "labels")
