@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,13 +29,20 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.pieces import REMEMBERED, Encoder, byte_of_character
+from meterline.llm.pieces import Encoder, byte_of_character
 from meterline.llm.tables import map_batches, stored
 
 # Pairs of ids linked in the most documents are sent to all tasks; at most this many.
 FREQUENT_PAIRS = 1 << 20
 # Links are listed for this many at a time, and pairs are summed within a task up to this many.
 LINKS_AT_ONCE = 1 << 21
+# A pair of ids is one number: A's id, then B's in the lower bits.
+ID_BITS = 20
+PAIR_MASK = (1 << 2 * ID_BITS) - 1
+NONE = np.zeros(0, np.int64)
+# At most this many distinct words are remembered per task.
+WORDS = 500_000
+TEXTS_AT_ONCE = 128
 
 # Spaces and the text up to the next ones: pieces of the SentencePiece model never cross these.
 _WORD = re.compile(" +[^ ]*")
@@ -71,14 +79,14 @@ class Pieces:
     def encode(self, texts: list[str]) -> list[np.ndarray | None]:
         """Ids of texts that begin with a space; None where their pieces differ from the text."""
         split = [_WORD.findall(text) for text in texts]
-        if len(self.words) > REMEMBERED:
+        if len(self.words) > WORDS:
             self.words.clear()
         new = list({word for words in split for word in words}.difference(self.words))
         # The model puts the first space itself, except before nothing.
         for word, ids in zip(new, self.model.encode([word[1:] for word in new], num_threads=1), strict=True):
             ids = ids or [self.space]
             same = b"".join(map(self.bytes.__getitem__, ids)) == word.encode()
-            self.words[word] = np.array(ids, "<u4").tobytes() if same else None
+            self.words[word] = array("I", ids).tobytes() if same else None
         found = [list(map(self.words.__getitem__, words)) for words in split]
         return [None if None in ids else np.frombuffer(b"".join(ids), "<u4") for ids in found]
 
@@ -93,10 +101,14 @@ def gallop(sought: np.ndarray, ends: np.ndarray, near: np.ndarray) -> np.ndarray
             still = still[((ends[at] - sought[still]) * way < 0) & (at != (0 if way < 0 else len(ends) - 1))]
             edge[still] = np.clip(edge[still] + step, 0, len(ends) - 1)
             step *= 2
-    while (low < high).any():
-        middle = (low + high) // 2
-        before = ends[middle] < sought
-        low, high = np.where(before, np.minimum(middle + 1, high), low), np.where(before, high, middle)
+    still = np.flatnonzero(low < high)
+    while len(still):
+        first, last = low[still], high[still]
+        middle = (first + last) // 2
+        before = ends[middle] < sought[still]
+        first, last = np.where(before, np.minimum(middle + 1, last), first), np.where(before, last, middle)
+        low[still], high[still] = first, last
+        still = still[first < last]
     return np.where(ends[low] == sought, low, -1)
 
 
@@ -127,6 +139,22 @@ def _binary(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
 
 
+def _aligned(texts: list[str | None], a_side: ByteLevel, b_side: Pieces) -> list[pa.Array]:
+    """The packed ids and group sizes of both sides for some texts."""
+    texts = [" " + (text or "") for text in texts]
+    pairs = list(zip(a_side.encode(texts), b_side.encode(texts), strict=True))
+    for k, (text, (a, b)) in enumerate(zip(texts, pairs, strict=True)):
+        # Byte-level ids always hold the bytes they were made from, or fewer.
+        if len(text) == 1 or b is None or a_side.lengths[a].sum() != b_side.lengths[b].sum():
+            pairs[k] = NONE, NONE
+    a_ids, b_ids = (np.concatenate(side).astype(np.int32) for side in zip(*pairs, strict=True))
+    n_a, n_b = (np.array([len(ids) for ids in side]) for side in zip(*pairs, strict=True))
+    # Both sides cover the same bytes, so their ends stay comparable from text to text.
+    a, b = common_ends(np.cumsum(a_side.lengths[a_ids]), np.cumsum(b_side.lengths[b_ids]), n_a, n_b)
+    groups = np.diff(np.searchsorted(a, np.concatenate([[0], np.cumsum(n_a)])))
+    return [_binary(a_ids, n_a), _binary(b_ids, n_b), *(_binary(np.diff(at, prepend=-1), groups) for at in (a, b))]
+
+
 def token_groups(docs: DataFrame, byte_level_path: str, pieces_path: str, id_column: str = "doc_id") -> DataFrame:
     """The tokens of each text and how many of them each group holds, as packed unsigned 32-bit integers.
 
@@ -135,86 +163,86 @@ def token_groups(docs: DataFrame, byte_level_path: str, pieces_path: str, id_col
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a_side, b_side = ByteLevel(byte_level_path), Pieces(pieces_path)
-        none = np.zeros(0, np.uint32)
         for batch in batches:
-            texts = [" " + (text or "") for text in batch.column(1).to_pylist()]
-            pairs = list(zip(a_side.encode(texts), b_side.encode(texts), strict=True))
-            for k, (text, (a, b)) in enumerate(zip(texts, pairs, strict=True)):
-                # Byte-level ids always hold the bytes they were made from, or fewer.
-                if len(text) == 1 or b is None or a_side.lengths[a].sum() != b_side.lengths[b].sum():
-                    pairs[k] = none, none
-            a_ids, b_ids = (np.concatenate(side) for side in zip(*pairs, strict=True))
-            n_a, n_b = (np.array([len(ids) for ids in side]) for side in zip(*pairs, strict=True))
-            # Both sides cover the same bytes, so their ends stay comparable from text to text.
-            a, b = common_ends(np.cumsum(a_side.lengths[a_ids]), np.cumsum(b_side.lengths[b_ids]), n_a, n_b)
-            groups = np.diff(np.searchsorted(a, np.concatenate([[0], np.cumsum(n_a)])))
-            sizes = [_binary(np.diff(at, prepend=-1), groups) for at in (a, b)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), _binary(a_ids, n_a), _binary(b_ids, n_b), *sizes], ["id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
+            for first in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(first, TEXTS_AT_ONCE)
+                yield pa.RecordBatch.from_arrays([part.column(0), *_aligned(part.column(1).to_pylist(), a_side, b_side)], names)
 
+    names = ["id", "a_ids", "b_ids", "a_sizes", "b_sizes"]
     kind = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(F.col(id_column).alias("id"), F.col("text").cast("string").alias("text"))
     return map_batches(texts, aligned, f"id {kind}, a_ids binary, b_ids binary, a_sizes binary, b_sizes binary").withColumnRenamed("id", id_column)
 
 
-def linked_pairs(a_ids: np.ndarray, b_ids: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of linked ids of one text (A's in the upper half) and how often each is linked."""
-    a_ends, b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
+def linked_pairs(groups: Groups) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of linked ids in each text of a batch: the text's number, the pair and how often it is linked."""
+    a_sizes, b_sizes = groups.a_sizes, groups.b_sizes
+    a_first, b_first = np.cumsum(a_sizes) - a_sizes, np.cumsum(b_sizes) - b_sizes
+    text = np.repeat(np.arange(len(groups.n_groups)), groups.n_groups) << 2 * ID_BITS
     links = a_sizes * b_sizes
     found, counts = [], []
     # Parts of some million links each; a group alone may hold more, and is then counted by distinct ids.
     part = (np.cumsum(links) - links) // LINKS_AT_ONCE
-    for groups in np.split(np.arange(len(links)), np.flatnonzero(np.diff(part)) + 1):
-        large = links[groups] > LINKS_AT_ONCE
-        for g in groups[large]:
-            a, n = np.unique(a_ids[a_ends[g] - a_sizes[g]:a_ends[g]], return_counts=True)
-            b, m = np.unique(b_ids[b_ends[g] - b_sizes[g]:b_ends[g]], return_counts=True)
-            found.append(((a.astype(np.int64) << 32)[:, None] | b).ravel())
+    for some in np.split(np.arange(len(links)), np.flatnonzero(np.diff(part)) + 1):
+        large = links[some] > LINKS_AT_ONCE
+        for g in some[large]:
+            a, n = np.unique(groups.a_ids[a_first[g]:a_first[g] + a_sizes[g]], return_counts=True)
+            b, m = np.unique(groups.b_ids[b_first[g]:b_first[g] + b_sizes[g]], return_counts=True)
+            found.append(text[g] | ((a << ID_BITS)[:, None] | b).ravel())
             counts.append((n[:, None] * m).ravel())
-        groups = groups[~large]
-        if len(groups):
-            group = np.repeat(groups, links[groups])
-            k = np.arange(len(group)) - np.repeat(np.cumsum(links[groups]) - links[groups], links[groups])
-            a = a_ids[a_ends[group] - a_sizes[group] + k // b_sizes[group]].astype(np.int64)
-            pairs, n = np.unique((a << 32) | b_ids[b_ends[group] - b_sizes[group] + k % b_sizes[group]], return_counts=True)
-            found.append(pairs)
+        some = some[~large]
+        if len(some):
+            group = np.repeat(some, links[some])
+            k = np.arange(len(group)) - np.repeat(np.cumsum(links[some]) - links[some], links[some])
+            of_a, of_b = np.divmod(k, b_sizes[group])
+            keys = text[group] | groups.a_ids[a_first[group] + of_a] << ID_BITS | groups.b_ids[b_first[group] + of_b]
+            keys, n = np.unique(keys, return_counts=True)
+            found.append(keys)
             counts.append(n)
-    return _summed(found, counts)
+    keys, n = _summed(found, counts) if len(found) != 1 else (found[0], counts[0])
+    return keys >> 2 * ID_BITS, keys & PAIR_MASK, n
 
 
 def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys of all arrays, in order, and the sum of their counts."""
-    if len(keys) == 1:
-        return keys[0], counts[0]
-    if not keys:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    every, number = np.concatenate(keys), np.concatenate(counts)
-    order = np.argsort(every, kind="stable")
+    every, number = np.concatenate([*keys, NONE]), np.concatenate([*counts, NONE])
+    if not len(every):
+        return every, number
+    order = np.argsort(every)
     every = every[order]
     first = np.flatnonzero(np.diff(every, prepend=every[0] - 1))
     return every[first], np.add.reduceat(number[order], first)
 
 
-def _arrays(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
-    """The packed columns of each row, as integers."""
-    for row in zip(*(batch.column(name).to_pylist() for name in ("a_ids", "b_ids", "a_sizes", "b_sizes")), strict=True):
-        yield tuple(np.frombuffer(value, "<u4").astype(np.int64) for value in row)
+class Groups:
+    """The packed columns of a batch, each as one array for all of its texts."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        (self.a_ids, self.n_a), (self.b_ids, self.n_b), (self.a_sizes, self.n_groups), (self.b_sizes, _) = (
+            self._values(batch.column(name)) for name in ("a_ids", "b_ids", "a_sizes", "b_sizes"))
+
+    @staticmethod
+    def _values(column: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        _, offsets, data = column.buffers()
+        at = np.frombuffer(offsets, np.int32)[column.offset:column.offset + len(column) + 1]
+        values = np.frombuffer(data, np.uint8)[at[0]:at[-1]].view("<u4") if at[-1] > at[0] else NONE
+        return values.astype(np.int64), np.diff(at) // 4
 
 
 def document_frequencies(groups: DataFrame) -> DataFrame:
-    """``pair`` (A's id in the upper 32 bits, B's in the lower) and ``n_docs``, the number of documents that link it."""
+    """``pair`` (A's id above the lowest 20 bits, B's in them) and ``n_docs``, the number of documents that link it."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts, held = [], [], 0
         for batch in batches:
-            for row in _arrays(batch):
-                keys.append(linked_pairs(*row)[0])
-                counts.append(np.ones(len(keys[-1]), np.int64))
-                held += len(keys[-1])
-                if held > 2 * LINKS_AT_ONCE:
-                    pairs, n = _summed(keys, counts)
-                    keys, counts, held = [pairs], [n], len(pairs)
-                if held > LINKS_AT_ONCE and len(keys) == 1:
+            _, pairs, _ = linked_pairs(Groups(batch))
+            keys.append(pairs)
+            counts.append(np.ones(len(pairs), np.int64))
+            held += len(pairs)
+            if held > LINKS_AT_ONCE:
+                pairs, n = _summed(keys, counts)
+                keys, counts, held = [pairs], [n], len(pairs)
+                if held > LINKS_AT_ONCE // 2:
                     yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
                     keys, counts, held = [], [], 0
         pairs, n = _summed(keys, counts)
@@ -244,32 +272,36 @@ def link_statistics(groups: DataFrame, folder: str, id_column: str = "doc_id", f
     ``frequent_pairs``. The others are joined with the table of all pairs; none of them is in
     many documents, so no key of that join is a hot one.
     """
-    groups = stored(groups.withColumn("row", F.monotonically_increasing_id()), folder)
+    groups = stored(groups.withColumn("row", F.monotonically_increasing_id()), folder, "zstd")
     pairs = stored(document_frequencies(groups), folder)
     # There are at most as many rows here as the vocabulary has entries.
-    highest = pairs.groupBy(F.shiftright("pair", 32).alias("a")).agg(F.max("n_docs").alias("highest"))
-    pairs = stored(pairs.join(F.broadcast(highest), F.shiftright("pair", 32) == F.col("a"))
+    highest = pairs.groupBy(F.shiftright("pair", ID_BITS).alias("a")).agg(F.max("n_docs").alias("highest"))
+    pairs = stored(pairs.join(F.broadcast(highest), F.shiftright("pair", ID_BITS) == F.col("a"))
                    .select("pair", "n_docs", (F.col("n_docs") == F.col("highest")).alias("best")), folder)
     known, known_docs, known_best = _frequent(pairs, frequent_pairs)
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writer = _Writer()
+        words = written_ids(0)
         for batch in batches:
-            rows, rare_pairs, rare_links = [], [], []
-            for a, b, a_sizes, b_sizes in _arrays(batch):
-                linked, links = linked_pairs(a, b, a_sizes, b_sizes)
-                at = np.searchsorted(known, linked)
-                at[at == len(known)] = 0
-                hit = known[at] == linked if len(known) else np.zeros(len(linked), bool)
-                at, n = at[hit], links[hit]
-                rows.append((len(a), len(b), len(a_sizes), int(links.sum()), int(n[known_best[at]].sum()), int((n * known_docs[at]).sum()),
-                             writer.digest(a, b, a_sizes, b_sizes)))
-                rare_pairs.append(linked[~hit])
-                rare_links.append(links[~hit])
-            sizes = np.concatenate([[0], np.cumsum([len(x) for x in rare_pairs])]).astype(np.int32)
-            rare = [pa.ListArray.from_arrays(sizes, np.concatenate(x).astype(np.int64)) for x in (rare_pairs, rare_links)]
-            columns = [pa.array(column, pa.string() if k == 6 else pa.int64()) for k, column in enumerate(zip(*rows, strict=True))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns, *rare], names)
+            groups = Groups(batch)
+            highest = max(ids.max(initial=0) for ids in (groups.a_ids, groups.b_ids))
+            if 3 * highest >= len(words):
+                words = written_ids(highest * 5 // 4 + 1)
+            text, linked, links = linked_pairs(groups)
+            at = np.searchsorted(known, linked)
+            at[at == len(known)] = 0
+            hit = known[at] == linked if len(known) else np.zeros(len(linked), bool)
+
+            def total(values: np.ndarray, text: np.ndarray, n: int = len(batch)) -> pa.Array:
+                sums = np.concatenate([[0], np.cumsum(values)])
+                return pa.array(np.diff(sums[np.searchsorted(text, np.arange(n + 1))]))
+
+            found, n = at[hit], links[hit]
+            totals = [total(links, text), total(n * known_best[found], text[hit]), total(n * known_docs[found], text[hit])]
+            sizes = np.searchsorted(text[~hit], np.arange(len(batch) + 1)).astype(np.int32)
+            rare = [pa.ListArray.from_arrays(sizes, x[~hit]) for x in (linked, links)]
+            counts = [pa.array(n.astype(np.int64)) for n in (groups.n_a, groups.n_b, groups.n_groups)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *counts, *totals, pa.array(digests(groups, words), pa.string()), *rare], names)
 
     names = ["row", "id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "rare", "links"]
     kind = groups.schema[id_column].dataType.simpleString()
@@ -284,23 +316,23 @@ def link_statistics(groups: DataFrame, folder: str, id_column: str = "doc_id", f
         "groups_sha256")
 
 
-class _Writer:
-    """Writes groups of ids as text: each id's number is formatted once, with each mark that can follow it."""
-
-    def __init__(self):
-        self.words: list[str] = []
-
-    def digest(self, a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> str:
-        if not len(a):
-            return ""
-        highest = int(max(a.max(), b.max()))
-        self.words += [f"{k}{mark}" for k in range(len(self.words) // 3, highest + 1) for mark in ",|;"]
-        a_ends, b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
-        text = np.empty(len(a) + len(b), np.int64)
-        a, b = a * 3, b * 3
-        a[a_ends - 1] += 1
-        b[b_ends - 1] += 2
-        # A group's tokens of B follow those of A.
-        text[np.arange(len(a)) + np.repeat(b_ends - b_sizes, a_sizes)] = a
-        text[np.arange(len(b)) + np.repeat(a_ends, b_sizes)] = b
-        return hashlib.sha256("".join(map(self.words.__getitem__, text.tolist()))[:-1].encode()).hexdigest()
+def digests(groups: Groups, words: np.ndarray) -> Iterator[str]:
+    """The digest of each text's groups written as text, such as ``a1,a2|b1;a3|b2,b3``, with the ``words`` of :func:`written_ids`."""
+    a, b = groups.a_ids * 3, groups.b_ids * 3
+    a_ends, b_ends = np.cumsum(groups.a_sizes), np.cumsum(groups.b_sizes)
+    a[a_ends - 1] += 1
+    b[b_ends - 1] += 2
+    # A group's tokens of B follow those of A.
+    both = np.empty(len(a) + len(b), np.int64)
+    both[np.arange(len(a)) + np.repeat(b_ends - groups.b_sizes, groups.a_sizes)] = a
+    both[np.arange(len(b)) + np.repeat(a_ends, groups.b_sizes)] = b
+    ends = np.cumsum(groups.n_a + groups.n_b)
+    for first, last in zip([0, *ends[:-1]], ends, strict=True):
+        # Fixed-width words are filled up with null bytes.
+        written = words[both[first:last]].tobytes().translate(None, b"\0")
+        yield hashlib.sha256(written[:-1]).hexdigest() if written else ""
+
+
+def written_ids(n: int) -> np.ndarray:
+    """The first ``n`` ids as text, each followed by every mark that can come after it."""
+    return np.array([f"{k}{mark}".encode() for k in range(n) for mark in ",|;"])

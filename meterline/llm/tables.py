@@ -23,14 +23,14 @@ def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], It
     return df.mapInArrow(function, columns)
 
 
-def stored(df: DataFrame, folder: str) -> DataFrame:
+def stored(df: DataFrame, folder: str, compression: str = "snappy") -> DataFrame:
     """``df`` written once as Parquet below ``folder`` and read back.
 
     Later steps read the files instead of repeating the work, also after an
     executor is lost.
     """
     path = f"{folder}/{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -91,7 +92,9 @@ def test_galloping_finds_what_a_plain_search_finds():
 
 def test_one_large_group_counts_all_its_links(monkeypatch):
     monkeypatch.setattr(alignment, "LINKS_AT_ONCE", 50)
-    a, b = np.array([1, 2, 1, 7] * 5), np.array([3, 3, 4, 9])
-    pairs, counts = alignment.linked_pairs(a, b, np.array([19, 1]), np.array([3, 1]))
-    expected = Counter((int(x), int(y)) for x in a[:19] for y in b[:3]) + Counter({(7, 9): 1})
-    assert {(int(p >> 32), int(p & 0xFFFFFFFF)): int(n) for p, n in zip(pairs, counts, strict=True)} == expected
+    columns = {"a_ids": [1, 2, 1, 7] * 5, "b_ids": [3, 3, 4, 9], "a_sizes": [19, 1], "b_sizes": [3, 1]}
+    batch = pa.RecordBatch.from_pydict({name: [np.array(column, "<u4").tobytes()] for name, column in columns.items()})
+    _, pairs, counts = alignment.linked_pairs(alignment.Groups(batch))
+    a, b = columns["a_ids"], columns["b_ids"]
+    expected = Counter((x, y) for x in a[:19] for y in b[:3]) + Counter({(7, 9): 1})
+    assert {divmod(int(p), 1 << alignment.ID_BITS): int(n) for p, n in zip(pairs, counts, strict=True)} == expected
