@@ -317,14 +317,17 @@ def audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = _responses(spark, data_dir)
-    items = landing.payload_scan(responses)
-    days = responses.select("meter_id", F.col("request_day").alias(DAY))
-    return aggregates.load_counts(days, items, normalize.normalize_readings(items), _raw(spark, data_dir))
+    items = landing.payload_scan(responses, ["ngaygio", "gio"])
+    requested = responses.select("meter_id", F.col("request_day").alias(DAY))
+    return aggregates.load_counts(requested, normalize.item_times(items), _raw(spark, data_dir))
 
 
 def rebuild_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw(spark, data_dir)
-    new_rows = loading.new_readings(normalize.normalize_readings(_items(spark, data_dir)), raw)
+    items = landing.payload_scan(_responses(spark, data_dir), ["ngaygio", "gio"])
+    # Written once, since the days gained are read several times.
+    times = normalize.item_times(items).where(F.col("timestamp").isNotNull())
+    new_rows = jobs._stage(loading.anti_join_new(times, raw).select("meter_id", "timestamp").distinct(), f"{tables.shared_workspace(spark)}/new")
     return loading.rebuild_scope(new_rows, raw)
 
 

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 # An optional sign, digits with at most one decimal point (at least one digit),
 # then optionally an exponent. Anything else ('1,5', '1.5d', '0x1p3', 'NaN',
 # '1_000', 'true', arrays) is not a number.
-NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-
-# Characters trimmed from the ends of number text: space, tab, line feed,
-# vertical tab, form feed and carriage return.
-WHITESPACE = " \t\n\u000b\f\r"
+NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+
+# All white space: control characters, the space and no-break spaces, spaces of other
+# widths, and the line and paragraph separators.
+WHITESPACE = (
+    "\t\n\u000b\f\r\u001c\u001d\u001e\u001f \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
+    "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c) -> Column:

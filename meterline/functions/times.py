@@ -11,6 +11,8 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from meterline.functions.numbers import WHITESPACE
+
 STEP_MINUTES = 30
 
 # Month abbreviations accepted in the display time text, matched case-sensitively.
@@ -18,11 +20,12 @@ MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
 
 # yyyy-M-dTH:m:s with a four-digit year and one- or two-digit other fields, nothing else.
 # There is no year 0000.
-_ISO_PATTERN = r"^(?!0000)(\d{4})-(\d{1,2})-(\d{1,2})T(\d{1,2}):(\d{1,2}):(\d{1,2})$"
+_ISO_PATTERN = r"^(?!0000)(\d{4})-(\d{1,2})-(\d{1,2})T(\d{1,2}):(\d{1,2}):(\d{1,2})\z"
 _ISO_FORMAT = "yyyy-M-d'T'H:m:s"
-_DAY_PATTERN = r"^\d{1,2}$"
-_YEAR_PATTERN = r"^(?!0000)\d{4}$"
-_CLOCK_PATTERN = r"^(\d{1,2}):(\d{1,2})$"
+_DAY_PATTERN = r"^\d{1,2}\z"
+_YEAR_PATTERN = r"^(?!0000)\d{4}\z"
+_CLOCK_PATTERN = r"^(\d{1,2}):(\d{1,2})\z"
+_WORD_PATTERN = f"[^{WHITESPACE}]+"
 
 
 def _col(c) -> Column:
@@ -60,7 +63,7 @@ def parse_display_time(text) -> Column:
 
     The month must be one of :data:`MONTHS` exactly; seconds are zero.
     """
-    parts = F.regexp_extract_all(_col(text), F.lit(r"\S+"), 0)
+    parts = F.regexp_extract_all(_col(text), F.lit(_WORD_PATTERN), 0)
     day, mon, year, clock = (F.get(parts, i) for i in range(4))
     month_no = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), mon).cast("int")
     ok = (
@@ -68,11 +71,11 @@ def parse_display_time(text) -> Column:
         & day.rlike(_DAY_PATTERN) & year.rlike(_YEAR_PATTERN) & clock.rlike(_CLOCK_PATTERN)
         & (month_no > 0)
     )
-    hour = F.regexp_extract(clock, _CLOCK_PATTERN, 1).cast("int")
-    minute = F.regexp_extract(clock, _CLOCK_PATTERN, 2).cast("int")
+    hour = F.regexp_extract(clock, _CLOCK_PATTERN, 1).try_cast("int")
+    minute = F.regexp_extract(clock, _CLOCK_PATTERN, 2).try_cast("int")
     return F.when(
         ok,
-        _checked_timestamp(year.cast("int"), month_no, day.cast("int"), hour, minute,
+        _checked_timestamp(year.try_cast("int"), month_no, day.try_cast("int"), hour, minute,
                            F.lit(0).cast("decimal(8,6)")),
     )
 

@@ -75,27 +75,24 @@ def billing_energy(raw: DataFrame, meters: DataFrame) -> DataFrame:
                          *[(F.col(c) * F.col("_factor")).alias(c) for c in ENERGY_REGISTERS])
 
 
-def load_counts(responses_days: DataFrame, items: DataFrame, offered: DataFrame,
-                stored: DataFrame) -> DataFrame:
+def load_counts(requested: DataFrame, items: DataFrame, stored: DataFrame) -> DataFrame:
     """Per ``(meter_id, day)``: items fetched, rows offered after cleaning, rows new to raw.
 
-    ``responses_days``: the ``(meter_id, day)`` pairs to report (all requests);
-    ``items``: payload items with ``meter_id, request_day``; ``offered``: the
-    normalized rows of those items; ``stored``: raw keys. ``inserted`` counts
-    distinct keys among the offered rows that raw does not hold.
+    ``requested``: the ``(meter_id, day)`` pairs to report; ``items``: ``meter_id``,
+    ``request_day`` and ``timestamp`` (null without a usable time) of every item; ``stored``:
+    raw keys. ``inserted`` counts distinct keys of a day's items that raw does not hold.
+
+    Items are read once. They are counted by request and time first, which collapses repeats
+    where they are read; each time then meets the stored keys and adds to all three counts.
     """
-    fetched = items.groupBy("meter_id", F.col("request_day").alias(DAY)).agg(
-        F.count(F.lit(1)).alias("fetched"))
-    offered_counts = offered.groupBy("meter_id", F.col("request_day").alias(DAY)).agg(
-        F.count(F.lit(1)).alias("offered"))
-    fresh = (offered.select("meter_id", "request_day", "timestamp").distinct()
-             .join(stored.select(*KEY), KEY, "left_anti")
-             .groupBy("meter_id", F.col("request_day").alias(DAY))
-             .agg(F.count(F.lit(1)).alias("inserted")))
-    base = responses_days.select("meter_id", DAY).distinct()
-    return (base.join(fetched, ["meter_id", DAY], "left")
-            .join(offered_counts, ["meter_id", DAY], "left")
-            .join(fresh, ["meter_id", DAY], "left")
-            .select("meter_id", DAY,
-                    *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-                      for c in ("fetched", "offered", "inserted")]))
+    times = items.groupBy("meter_id", F.col("request_day").alias(DAY), "timestamp").agg(F.count(F.lit(1)).alias("_n"))
+    known = times.join(stored.select(*KEY, F.lit(True).alias("_stored")), KEY, "left")
+    timed = F.col("timestamp").isNotNull()
+    counted = known.select("meter_id", DAY, F.col("_n").alias("fetched"), F.when(timed, F.col("_n")).alias("offered"),
+                           (timed & F.col("_stored").isNull()).cast("int").alias("inserted"))
+    names = ["fetched", "offered", "inserted"]
+    nothing = requested.select("meter_id", DAY, F.lit(True).alias("_asked"), *[F.lit(0).alias(c) for c in names])
+    return (counted.withColumn("_asked", F.lit(False)).unionByName(nothing)
+            .groupBy("meter_id", DAY)
+            .agg(F.max("_asked").alias("_asked"), *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in names])
+            .where("_asked").drop("_asked"))

@@ -104,6 +104,11 @@ def normalize_readings(items: DataFrame, keep_untimed: bool = False) -> DataFram
     return round_ingest(unrounded_readings(items, keep_untimed))
 
 
+def item_times(items: DataFrame) -> DataFrame:
+    """Each item's meter, requested day and reading time (null when unusable), for counts."""
+    return items.select("meter_id", "request_day", reading_time("ngaygio", "gio").alias("timestamp"))
+
+
 def drop_untimed(items: DataFrame) -> DataFrame:
     """Items that carry a usable reading time (their measures may all be null)."""
     return (items.select(*ITEM_KEY, reading_time("ngaygio", "gio").alias("timestamp"))

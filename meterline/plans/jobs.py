@@ -128,10 +128,9 @@ def incremental_run(spark: SparkSession, responses: DataFrame, meters: DataFrame
     raw = tables.read_raw(spark, raw_path)
     cursors = tables.cursor_rows(spark, raw_path)
     plan = _stage(resume_plan(meters, cursors, today, start, lookback_days), f"{workspace}/plan")
-    items = _stage(payload_scan(responses_for_plan(responses, plan)), f"{workspace}/items")
-    offered = _stage(normalize_readings(items).select(*READING_COLUMNS, *ARRIVAL, "request_day"),
-                     f"{workspace}/batch")
-    counts = _stage(load_counts(plan, items, offered, raw_for_span(raw, offered)), f"{workspace}/load-counts")
+    items = _stage(normalize_readings(payload_scan(responses_for_plan(responses, plan)), keep_untimed=True), f"{workspace}/items")
+    offered = items.where(F.col("timestamp").isNotNull())
+    counts = _stage(load_counts(plan, items, raw_for_span(raw, offered)), f"{workspace}/load-counts")
     planned = tables.plan_rebuild(skip_empty_days(plan, items), raw_path)
     load_batch(spark, offered, raw_path, workspace, now, staged=True)
     rebuild_days(spark, raw_path, final_path, planned, now)

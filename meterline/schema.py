@@ -57,12 +57,6 @@ ITEM_FIELDS = ["mA_DIEMDO", "ngaygio", "gio"] + NUMERIC_FIELDS
 # text, so each field is read as text and converted afterwards.
 ITEM_SCHEMA = T.StructType([T.StructField(f, T.StringType(), True) for f in ITEM_FIELDS])
 
-BODY_SCHEMA = T.StructType([
-    T.StructField("soLieu", T.StructType([
-        T.StructField("items", T.ArrayType(ITEM_SCHEMA, True), True),
-    ]), True),
-])
-
 RESPONSE_SCHEMA = T.StructType([
     T.StructField("response_id", T.LongType(), True),
     T.StructField("batch_id", T.LongType(), True),

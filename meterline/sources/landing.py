@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from meterline.schema import BODY_SCHEMA, ITEM_FIELDS, ITEM_SCHEMA, RESPONSE_SCHEMA
+from meterline.schema import ITEM_FIELDS, ITEM_SCHEMA, RESPONSE_SCHEMA
 
 
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
@@ -18,39 +19,30 @@ def read_responses(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RESPONSE_SCHEMA).parquet(path)
 
 
-def spread_responses(responses: DataFrame) -> DataFrame:
-    """Hash-partition responses by ``response_id``.
-
-    Parsing is the costly step, and a landing often arrives in a few large files;
-    spreading first parses in parallel. Since copies of a response share its id, the
-    de-duplication that follows finds every copy in one partition and needs no
-    second shuffle.
-    """
-    return responses.repartition("response_id")
-
-
-def parsed_items(responses: DataFrame) -> DataFrame:
-    """The items array of each body, or null when the body is null, cut off or lacks it.
+def parsed_items(responses: DataFrame, fields=ITEM_FIELDS) -> DataFrame:
+    """The items array of each body with the given fields, or null when the body is null, damaged or lacks it.
 
     Spark's parser stops after the first JSON value and ignores what follows. The body is
-    therefore read as one field of an object with an end mark: text after the body's own
-    object breaks the outer one or hides the mark, and such a body has no items.
+    therefore read as the first of two elements of an array, and the second holds the body's
+    hash. Text after the body's own object breaks the array or adds to it, and no text can end
+    the array early and still name the hash of the whole. Such a body has no items.
 
     An array that also holds numbers, text or null does not fit the declared items. Only
     such a body is read again, element by element; those elements have no fields.
     """
     strict = {"allowSingleQuotes": "false"}
-    whole = F.concat(F.lit('{"body":'), F.col("body"), F.lit(',"end":1}'))
+    item = T.StructType([ITEM_SCHEMA[f] for f in fields])
+    mark = F.xxhash64("body")
+    whole = F.concat(F.lit("["), F.col("body"), F.lit(',{"end":'), mark.cast("string"), F.lit("}]"))
 
-    def items_of(body_type: str):
+    def items_of(item_type: str):
         # The filter reads the parsed value twice without parsing it twice.
-        parsed = F.from_json(whole, f"body {body_type}, end int", strict)
-        complete = F.get(F.filter(F.array(parsed), lambda p: p["end"] == 1), F.lit(0))
-        return complete["body"]["soLieu"]["items"]
+        parsed = F.from_json(whole, f"array<struct<soLieu: struct<items: array<{item_type}>>, end: bigint>>", strict)
+        complete = F.filter(F.array(parsed), lambda p: (F.size(p) == 2) & (F.get(p, F.lit(1))["end"] == mark))
+        return F.get(F.get(complete, F.lit(0)), F.lit(0))["soLieu"]["items"]
 
-    texts = items_of("struct<soLieu: struct<items: array<string>>>")
-    mixed = F.transform(texts, lambda text: F.from_json(text, ITEM_SCHEMA, strict))
-    return responses.withColumn("_items", F.coalesce(items_of(BODY_SCHEMA.simpleString()), mixed))
+    mixed = F.transform(items_of("string"), lambda text: F.from_json(text, item, strict))
+    return responses.withColumn("_items", F.coalesce(items_of(item.simpleString()), mixed))
 
 
 def payload_scan(responses: DataFrame, fields=ITEM_FIELDS) -> DataFrame:
@@ -61,15 +53,15 @@ def payload_scan(responses: DataFrame, fields=ITEM_FIELDS) -> DataFrame:
     of a response (same ``response_id``) yield their items once. Items are not
     deduplicated otherwise: an item repeated inside a body stays.
 
-    The copies are removed after parsing with ``distinct()`` over the pruned item
-    rows, which plans as a hash aggregate with map-side de-duplication; only the
-    requested fields are shuffled, never the whole body.
+    Bodies are parsed where they are read and never cross the network. Copies are removed
+    from the item rows with ``distinct()``, which plans as a hash aggregate with map-side
+    de-duplication; only the requested fields are shuffled.
     """
     # The outer form plus a filter on its output keeps the optimizer from
     # inferring a non-empty-array filter below the projection, which would
     # parse every body twice.
     items = (
-        parsed_items(spread_responses(responses))
+        parsed_items(responses, fields)
         .select("response_id", "meter_id", "request_day", "fetched_at",
                 F.posexplode_outer("_items").alias("position", "_item"))
         .where(F.col("position").isNotNull())
@@ -86,7 +78,7 @@ def response_item_counts(responses: DataFrame) -> DataFrame:
     ``n_items`` is null when the body does not parse or lacks ``soLieu.items``.
     """
     return (
-        parsed_items(responses)
+        parsed_items(responses, ITEM_FIELDS[:1])
         .select("response_id", "meter_id", "request_day", "fetched_at", "http_status",
                 F.size("_items").alias("_size"), F.col("_items").isNull().alias("_no_items"))
         .select("response_id", "meter_id", "request_day", "fetched_at", "http_status",
