@@ -16,6 +16,7 @@ underlying operators for other runs.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -212,13 +213,22 @@ def legacy_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.legacy_dedupe(_read(spark, data_dir, "legacy_readings"))
 
 
+def _own_database() -> str:
+    """The address of a new in-memory database that only this process sees (no server)."""
+    return f"jdbc:derby:memory:raw_{uuid.uuid4().hex[:10]};create=true"
+
+
 def jdbc_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw readings through an embedded in-memory database in this process (no server)."""
-    import uuid
+    """Raw readings through an embedded in-memory database in this process."""
+    return jdbc.roundtrip(_raw(spark, data_dir).select(*RAW_COLUMNS), _own_database(), "RAW_READINGS", "id")
+
 
-    name = f"raw_{uuid.uuid4().hex[:10]}"
-    url = f"jdbc:derby:memory:{name};create=true"
-    return jdbc.roundtrip(_raw(spark, data_dir).select(*RAW_COLUMNS), url, "RAW_READINGS", "id")
+def database_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every landed item into a database table that holds raw; return the whole table."""
+    url = _own_database()
+    jdbc.write_table(_raw(spark, data_dir).select(*RAW_COLUMNS), url, "RAW_READINGS", column_types=jobs.METER_TYPE)
+    jobs.load_into_database(spark, normalize.normalize_readings(_items(spark, data_dir)), url, "RAW_READINGS", NOW)
+    return jdbc.read_split(spark, url, "RAW_READINGS", "id").select(*RAW_COLUMNS)
 
 
 # ---- reports ----------------------------------------------------------------------

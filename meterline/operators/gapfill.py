@@ -12,17 +12,13 @@ Semantics (per meter):
 * Each measure is ``coalesce(winner, prev)``; the slot is flagged
   ``Is_Interpolated`` iff it has no winner.
 
-Plan. Raw readings are first reduced to one row per ``(meter_id, bucket)``
-holding the bucket's earliest and latest reading. That aggregation shuffles on
-the whole key, so a meter that sends a third of all readings still spreads over
-every reducer, and partial aggregation collapses each bucket map-side before the
-shuffle. Because every slot is a bucket start, the latest reading strictly
-before slot ``s`` is the latest reading of the nearest earlier bucket with data;
-one ``lag`` over each meter's bucket rows yields it, together with where the
-gap before each bucket begins. A meter contributes at most 48 bucket rows per
-day whatever its reading rate, so the per-meter window is bounded by the time
-span, not by data volume. Slots are then generated with ``sequence``/``explode``
-inside the same stage; no join against the raw table is needed.
+Plan. Raw readings cross the network once, dealt out by meter and period of 28 days, so a
+meter that sends a third of all readings still spreads over tasks. Within a period they are
+sorted by time. A reading whose predecessor lies in another half hour is its half hour's
+winner, and that predecessor is *prev* of the winner's slot and of every empty slot between
+the two. The last reading before a period joins it from a small table (see
+:mod:`meterline.operators.joins`). Slots are generated with ``sequence``/``explode`` inside
+the same stage; no join against the raw table is needed.
 """
 
 from __future__ import annotations
@@ -41,67 +37,34 @@ from meterline.functions.times import (
     step_interval,
     time_bucket,
 )
+from meterline.operators.joins import with_carried_rows
 from meterline.schema import DAY, FINAL_COLUMNS, MEASURES
 
-ROW_FIELDS = ["id", "timestamp"] + MEASURES
-
-
-def _row(measures=MEASURES) -> Column:
-    return F.struct(*[F.col(c) for c in ["id", "timestamp", *measures]])
-
-
-def bucket_summary(raw: DataFrame, minutes: int = STEP_MINUTES, measures=MEASURES) -> DataFrame:
+def _segments(raw: DataFrame, seeds: DataFrame | None, segment_start: Column, minutes: int, measures=MEASURES) -> DataFrame:
     """One row per ``(meter_id, bucket)`` holding readings.
 
-    Columns: ``meter_id``, ``bucket``, ``first`` and ``last`` (the bucket's
-    earliest and latest reading as ``struct<id, timestamp, measures...>``).
-    Readings with every measure null still count.
-    """
-    row = _row(measures)
-    return (
-        raw.select("meter_id", "timestamp", "id", *measures)
-        .withColumn("bucket", time_bucket("timestamp", minutes))
-        .groupBy("meter_id", "bucket")
-        .agg(F.min_by(row, F.col("timestamp")).alias("first"),
-             F.max_by(row, F.col("timestamp")).alias("last"))
-    )
-
-
-def seed_buckets(seeds: DataFrame, minutes: int = STEP_MINUTES, measures=MEASURES) -> DataFrame:
-    """Turn one reading per meter (the latest before a scope) into a bucket row.
-
-    The row only feeds ``prev`` of the scope's first slots; it makes no slots.
-    """
-    row_type = seeds.select(_row(measures)).schema[0].dataType
-    return seeds.select(
-        "meter_id",
-        time_bucket("timestamp", minutes).alias("bucket"),
-        F.lit(None).cast(row_type).alias("first"),
-        _row(measures).alias("last"),
-        F.lit(True).alias("_seed"),
-    )
+    Columns: ``bucket``; ``first``, its earliest reading, and ``prev``, the meter's latest
+    reading before the bucket, both as ``struct<id, timestamp, measures...>``; ``run_start``,
+    the first slot of the run of slots that ends at the bucket. Readings with every measure
+    null still count. ``seeds`` are earlier readings that feed ``prev`` but make no slots.
 
-
-def _segments(summary: DataFrame, segment_start: Column, minutes: int) -> DataFrame:
-    """Add ``prev`` and the first slot of the run of slots that ends at each bucket.
-
-    ``segment_start`` is evaluated per bucket row (its day's midnight, or a
-    range start). The run for bucket ``b`` with previous data bucket ``p``
-    starts at ``p + step`` when ``p`` lies in the same segment, else at the
-    segment start.
+    ``segment_start`` is evaluated per bucket (its day's midnight, or a range start). The run
+    starts after the previous bucket with data when that lies in the same segment, else at
+    the segment start.
     """
-    w = Window.partitionBy("meter_id").orderBy("bucket")
-    with_prev = (
-        summary.withColumn("_prev_bucket", F.lag("bucket").over(w))
-        .withColumn("prev", F.lag("last").over(w))
-    )
-    if "_seed" in summary.columns:
-        with_prev = with_prev.where(~F.col("_seed"))
-    seg = segment_start
-    start = F.when(
-        F.col("_prev_bucket").isNull() | (F.col("_prev_bucket") < seg), seg
-    ).otherwise(F.col("_prev_bucket") + step_interval(minutes))
-    return with_prev.withColumn("run_start", start)
+    payload = ["id", *measures]
+    rows = raw.select("meter_id", "timestamp", *payload, F.lit(True).alias("_slots"))
+    if seeds is not None:
+        rows = rows.unionByName(seeds.select("meter_id", "timestamp", *payload, F.lit(False).alias("_slots")))
+    rows = with_carried_rows(rows.withColumn("_reading", F.lit(True)), payload, "timestamp")
+    rows = rows.select("meter_id", "_period", "timestamp", "_slots", time_bucket("timestamp", minutes).alias("bucket"),
+                       F.struct("id", "timestamp", *measures).alias("first"))
+    w = Window.partitionBy("meter_id", "_period").orderBy("timestamp")
+    rows = rows.withColumns({"prev": F.lag("first").over(w), "_prev_bucket": F.lag("bucket").over(w)})
+    earlier = F.col("_prev_bucket")
+    start = F.when(earlier.isNull() | (earlier < segment_start), segment_start).otherwise(earlier + step_interval(minutes))
+    return (rows.where(F.col("_slots") & (earlier.isNull() | (earlier != F.col("bucket"))))
+            .select("meter_id", "bucket", "first", "prev", start.alias("run_start")))
 
 
 def _expand(segments: DataFrame, minutes: int) -> DataFrame:
@@ -118,10 +81,8 @@ def _expand(segments: DataFrame, minutes: int) -> DataFrame:
 
 def daily_segments(raw: DataFrame, seeds: DataFrame | None = None, minutes: int = STEP_MINUTES,
                    measures=MEASURES) -> DataFrame:
-    summary = bucket_summary(raw, minutes, measures)
-    if seeds is not None:
-        summary = summary.withColumn("_seed", F.lit(False)).unionByName(seed_buckets(seeds, minutes, measures))
-    return _segments(summary, day_start(day_of("bucket")), minutes)
+    """The daily series' buckets with readings; see :func:`_segments`."""
+    return _segments(raw, seeds, day_start(day_of("bucket")), minutes, measures)
 
 
 def daily_slots(raw: DataFrame, seeds: DataFrame | None = None, minutes: int = STEP_MINUTES,
@@ -151,9 +112,7 @@ def range_slots(raw: DataFrame, start, end, seeds: DataFrame | None = None,
     in_range = raw.where((F.col("timestamp") >= lo) & (F.col("timestamp") < hi))
     if seeds is None:
         seeds = latest_rows_before(raw, start_dt)
-    summary = (bucket_summary(in_range, minutes).withColumn("_seed", F.lit(False))
-               .unionByName(seed_buckets(seeds, minutes)))
-    return _expand(_segments(summary, lo, minutes), minutes)
+    return _expand(_segments(in_range, seeds, lo, minutes), minutes)
 
 
 def latest_rows_before(raw: DataFrame, instant) -> DataFrame:
@@ -162,13 +121,13 @@ def latest_rows_before(raw: DataFrame, instant) -> DataFrame:
     Grouped by meter with ``max_by``, which aggregates partially on each map
     task, so a meter with a third of all rows is still reduced where it is read.
     """
+    return latest_rows(raw.where(F.col("timestamp") < ntz(instant)), "meter_id")
+
+
+def latest_rows(raw: DataFrame, *by: str) -> DataFrame:
+    """The whole raw row with the greatest timestamp of each group."""
     row = F.struct(*[F.col(c) for c in raw.columns])
-    return (
-        raw.where(F.col("timestamp") < ntz(instant))
-        .groupBy("meter_id")
-        .agg(F.max_by(row, F.col("timestamp")).alias("_r"))
-        .select("_r.*")
-    )
+    return raw.groupBy(*by).agg(F.max_by(row, F.col("timestamp")).alias("_r")).select("_r.*")
 
 
 def fill_measures(slots: DataFrame, measures=MEASURES) -> list[Column]:

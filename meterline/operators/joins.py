@@ -1,20 +1,11 @@
 """The backward as-of join: for each left row, the latest right row strictly before it.
 
-Spark has no as-of join operator, and a correlated ``LATERAL ... LIMIT 1``
-plans as a nested-loop join. This composes it from windows in two levels over
-fixed time *granules* (30 minutes by default), so no task ever holds more than
-one meter's readings of one granule:
-
-1. Right rows are reduced to each ``(meter, granule)``'s last row (partially
-   aggregated before the shuffle), and a window over those granule rows gives
-   every left granule its *seed*: the last right row of the meter's nearest
-   earlier granule with data (at any age). A meter has at most one such row per
-   granule, so this window grows with the time span, not the reading rate.
-2. Left and right rows of the same ``(meter, granule)`` are unioned and ordered
-   by time (left before right at equal times); a running
-   ``last(..., ignorenulls)`` gives the latest right row earlier in the granule.
-
-The answer is the in-granule match, else the seed.
+Spark has no as-of join operator, and a correlated ``LATERAL ... LIMIT 1`` plans as a
+nested-loop join. Here both sides are dealt out once, by meter and *period* (28 days by
+default), and a running value within each period finds the latest right row. What happened
+before a period comes from a small table of each period's last right row: the latest one of
+earlier periods joins the period as a row of its own. No task holds more than one meter's
+rows of one period, however much of the table the meter has.
 """
 
 from __future__ import annotations
@@ -22,42 +13,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.times import STEP_MINUTES, time_bucket
+PERIOD_DAYS = 28
+
+
+def with_carried_rows(rows: DataFrame, payload: list[str], time: str, by: str = "meter_id", period_days: int = PERIOD_DAYS) -> DataFrame:
+    """``rows`` with their ``_period``, plus each period's latest reading of earlier periods.
+
+    Rows with a true ``_reading`` are readings. A carried one keeps its time and ``payload``
+    and has nulls in all other columns. The small table takes two exchanges of at most one
+    row per meter and period and map task; ``rows`` themselves are not moved.
+    """
+    rows = rows.withColumn("_period", F.floor(F.unix_date(F.to_date(time)) / period_days))
+    read_at = F.when(F.col("_reading"), F.col(time))
+    # One aggregate per column keeps them all in a hash aggregate, which a struct would not.
+    last = rows.groupBy(by, "_period").agg(F.max(read_at).alias(time), *[F.max_by(c, read_at).alias(c) for c in payload])
+    earlier = Window.partitionBy(by).orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
+    reading = F.when(F.col(time).isNotNull(), F.struct(time, *payload))
+    carried = (last.select(by, "_period", F.last(reading, ignorenulls=True).over(earlier).alias("_carried"))
+               .where(F.col("_carried").isNotNull())
+               .select(by, "_period", "_carried.*", F.lit(True).alias("_reading")))
+    return rows.unionByName(carried, allowMissingColumns=True)
 
 
 def asof_previous(left: DataFrame, right: DataFrame, left_time: str, right_time: str,
                   payload: list[str], by: str = "meter_id", prefix: str = "prev_",
-                  granule_minutes: int = STEP_MINUTES) -> DataFrame:
+                  period_days: int = PERIOD_DAYS) -> DataFrame:
     """Left rows plus ``prefix + c`` for each ``payload`` column of the matching right row.
 
     The match is the right row with the greatest ``right_time`` strictly less
     than ``left_time`` for the same ``by`` value; nulls when there is none.
-    ``left`` must be unique on ``(by, left_time)``. ``granule_minutes`` must
-    divide an hour.
     """
-    row = F.struct(*[F.col(c).alias(c) for c in payload])
-    r = right.select(F.col(by), F.col(right_time).alias("_t"), row.alias("_row")) \
-             .withColumn("_g", time_bucket("_t", granule_minutes))
-    lft = (left.select(F.col(by), F.col(left_time).alias("_t")).distinct()
-           .withColumn("_g", time_bucket("_t", granule_minutes)))
-
-    # Level 1: seeds from each meter's earlier granules.
-    granule_last = r.groupBy(by, "_g").agg(F.max_by("_row", "_t").alias("_last"))
-    left_granules = lft.select(by, "_g").distinct()
-    marks = (left_granules.withColumn("_kind", F.lit(0)).withColumn("_last", F.lit(None).cast(granule_last.schema["_last"].dataType))
-             .unionByName(granule_last.withColumn("_kind", F.lit(1))))
-    wd = Window.partitionBy(by).orderBy("_g", "_kind").rowsBetween(Window.unboundedPreceding, -1)
-    seeds = (marks.withColumn("_seed", F.last("_last", ignorenulls=True).over(wd))
-             .where(F.col("_kind") == 0).select(by, "_g", "_seed"))
-
-    # Level 2: the latest right row earlier in the same granule.
-    both = (lft.withColumn("_kind", F.lit(0)).withColumn("_row", F.lit(None).cast(r.schema["_row"].dataType))
-            .unionByName(r.withColumn("_kind", F.lit(1))))
-    wt = Window.partitionBy(by, "_g").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, -1)
-    in_granule = (both.withColumn("_in_granule", F.last("_row", ignorenulls=True).over(wt))
-              .where(F.col("_kind") == 0).select(by, "_g", "_t", "_in_granule"))
-
-    matched = (in_granule.join(seeds, [by, "_g"], "left")
-               .select(by, F.col("_t").alias(left_time), F.coalesce("_in_granule", "_seed").alias("_m")))
-    return (left.join(matched, [by, left_time], "left")
-            .select(*left.columns, *[F.col(f"_m.{c}").alias(prefix + c) for c in payload]))
+    values = [f"_value_{c}" for c in payload]
+    asked = left.select(F.col(by), F.col(left_time).alias("_time"), F.lit(False).alias("_reading"), F.struct(*left.columns).alias("_left"))
+    given = right.where(F.col(by).isNotNull() & F.col(right_time).isNotNull()).select(
+        F.col(by), F.col(right_time).alias("_time"), F.lit(True).alias("_reading"), *[F.col(c).alias(v) for c, v in zip(payload, values, strict=True)])
+    rows = with_carried_rows(asked.unionByName(given, allowMissingColumns=True), values, "_time", by, period_days)
+    # A left row sorts before a right one of the same time.
+    before = Window.partitionBy(by, "_period").orderBy("_time", "_reading").rowsBetween(Window.unboundedPreceding, -1)
+    match = F.last(F.when(F.col("_reading"), F.struct(*values)), ignorenulls=True).over(before)
+    return (rows.withColumn("_match", match).where(~F.col("_reading"))
+            .select("_left.*", *[F.col(f"_match.{v}").alias(prefix + c) for c, v in zip(payload, values, strict=True)]))

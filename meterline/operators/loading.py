@@ -103,19 +103,16 @@ def rebuild_scope(new_rows: DataFrame, raw_after: DataFrame) -> DataFrame:
 
     Each day gaining a row (``inserted``), and the meter's next later day that
     holds raw rows after the insert (``next``, unless inserted itself): its
-    leading slots were filled from the previous day's last reading.
+    leading slots were filled from the previous day's last reading. ``raw_after``
+    holds raw rows, or just the ``(meter_id, day)`` pairs that have any.
     """
     inserted = new_rows.select("meter_id", day_of("timestamp").alias(DAY)).distinct()
     first_day = inserted.agg(F.min(DAY).cast("string")).first()[0]
     if first_day is None:
         return inserted.withColumn("reason", F.lit("inserted")).where(F.lit(False))
-    later = raw_after.where(day_of("timestamp") >= F.lit(first_day).cast("date"))
-    if DAY in raw_after.columns:
-        later = later.where(F.col(DAY) >= F.lit(first_day).cast("date"))
-        held = later.select("meter_id", DAY).distinct()
-    else:
-        held = later.select("meter_id", day_of("timestamp").alias(DAY)).distinct()
-    held = held.unionByName(inserted).distinct()
+    day = F.col(DAY) if DAY in raw_after.columns else day_of("timestamp")
+    held = raw_after.select("meter_id", day.alias(DAY)).where(F.col(DAY) >= F.lit(first_day).cast("date"))
+    held = held.join(inserted.select("meter_id").distinct(), "meter_id", "left_semi").unionByName(inserted).distinct()
     w = Window.partitionBy("meter_id").orderBy(DAY)
     nexts = (held.withColumn("_next", F.lead(DAY).over(w))
              .join(inserted, ["meter_id", DAY], "left_semi")
@@ -127,14 +124,13 @@ def rebuild_scope(new_rows: DataFrame, raw_after: DataFrame) -> DataFrame:
             .unionByName(nexts.withColumn("reason", F.lit("next"))))
 
 
-def earlier_history(legacy: DataFrame, raw: DataFrame, meters: DataFrame) -> DataFrame:
+def earlier_history(legacy: DataFrame, begins: DataFrame, meters: DataFrame) -> DataFrame:
     """Rows of the older history table for the days before each meter's raw data begins.
 
-    ``legacy`` holds one row per key. Its energy is already multiplied by the meter's billing
+    ``begins``: ``meter_id`` and ``_begins``, that day or null. ``legacy`` holds one row per key. Its energy is already multiplied by the meter's billing
     factor, so it is divided by it again (null without a usable factor), and every measure
     is rounded as a load rounds it.
     """
-    begins = raw.groupBy("meter_id").agg(day_of(F.min("timestamp")).alias("_begins"))
     factor = F.when(F.col("multiplier") != 0, F.col("multiplier"))
     rows = (legacy.select(*KEY, *MEASURES)
             .join(begins, "meter_id", "left")

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.numbers import WHITESPACE
@@ -24,6 +24,7 @@ from meterline.functions.times import as_date, as_datetime, day_literal, day_of,
 from meterline.operators import gapfill
 from meterline.operators.aggregates import legacy_dedupe, load_counts
 from meterline.operators.loading import (
+    anti_join_new,
     assign_audit_columns,
     classify_batch,
     earlier_history,
@@ -35,11 +36,14 @@ from meterline.operators.loading import (
 from meterline.operators.normalize import normalize_readings
 from meterline.plans.resume import DEFAULT_START, responses_for_plan, resume_plan, skip_empty_days
 from meterline.schema import DAY, FINAL_COLUMNS, KEY, MEASURES, READING_COLUMNS
-from meterline.sources import tables
+from meterline.sources import jdbc, tables
 from meterline.sources.landing import payload_scan
 
 ARRIVAL = ["response_id", "position", "fetched_at"]
 
+# How databases hold meter ids, so that they can be compared.
+METER_TYPE = "meter_id VARCHAR(64)"
+
 # Days searched for each meter's previous reading before a deep look-up.
 RECENT_SEED_DAYS = 7
 
@@ -66,10 +70,29 @@ def load_batch(spark: SparkSession, batch: DataFrame, raw_path: str, workspace:
     staged = _stage(candidates.select(*READING_COLUMNS), f"{workspace}/new-readings")
     with_ids = assign_audit_columns(staged, tables.last_id(spark, raw_path), now)
     appended = _stage(raw_rows(with_ids), f"{workspace}/append")
-    tables.append_raw(appended, raw_path)
+    tables.append_raw(appended, raw_path, batch)
     return appended
 
 
+def load_into_database(spark: SparkSession, batch: DataFrame, url: str, table: str, now, properties: dict | None = None) -> int:
+    """Add the batch's new readings to a relational table with the raw columns; return how many.
+
+    As in :func:`load_batch`, the first arrival of a key wins and stored rows never change.
+    Keys already stored are left out before rows are sent, and the database checks them again.
+    """
+    workspace = tables.shared_workspace(spark)
+    batch = _stage(batch.select(*READING_COLUMNS, *ARRIVAL), f"{workspace}/batch")
+    first, last = batch.agg(F.min("timestamp"), F.max("timestamp")).first()
+    if first is None:
+        return 0
+    stored = jdbc.read_table(spark, url, table, properties=properties)
+    held = stored.where(F.col("timestamp").between(ntz(first), ntz(last)))
+    fresh = _stage(new_readings(batch, held).select(*READING_COLUMNS), f"{workspace}/new-readings")
+    last_id = stored.agg(F.max("id")).first()[0] or 0
+    rows = _stage(raw_rows(assign_audit_columns(fresh, last_id, now)), f"{workspace}/append")
+    return jdbc.insert_absent(rows, url, table, KEY, METER_TYPE, properties)
+
+
 def seed_rows(raw: DataFrame, first_day, meters: DataFrame | None = None,
               recent_days: int = RECENT_SEED_DAYS) -> DataFrame:
     """Each meter's latest raw row before ``first_day`` (at any age).
@@ -97,19 +120,27 @@ def seed_rows(raw: DataFrame, first_day, meters: DataFrame | None = None,
 
 def rebuild_days(spark: SparkSession, raw_path: str, final_path: str, pairs: DataFrame, now) -> DataFrame:
     """Rebuild the final rows of the given ``(meter_id, day)`` pairs from raw and
-    replace them in the final table; return the rebuilt rows."""
+    replace them in the final table; return the rebuilt rows.
+
+    Only those days are read, and for each the day that the meter last reported before it,
+    whose last reading fills the first slots. What lies between is not.
+    """
     pairs = _stage(pairs.select("meter_id", DAY).distinct(), f"{tables.shared_workspace(spark)}/rebuild-days")
-    first_day, last_day = pairs.agg(F.min(DAY), F.max(DAY)).first()
-    if first_day is None:
-        return spark.createDataFrame([], tables.FINAL_SCHEMA)
     raw = tables.read_raw(spark, raw_path)
-    scope = raw.where(F.col(DAY).between(day_literal(first_day), day_literal(last_day)))
-    seeds = seed_rows(raw, first_day, pairs)
-    rows = gapfill.regularize_daily(scope, now, days=pairs, seeds=seeds)
-    tables.replace_days(spark, final_path, rows, pairs, (first_day, last_day))
-    return (tables.read_final(spark, final_path)
-            .where(F.col(DAY).between(day_literal(first_day), day_literal(last_day)))
-            .join(pairs, ["meter_id", DAY], "left_semi").select(*FINAL_COLUMNS))
+    before = _stage(days_before(pairs, tables.stored_days(spark, raw_path)), f"{tables.shared_workspace(spark)}/days-before")
+    seeds = gapfill.latest_rows(tables.of_days(raw, before), "meter_id", DAY)
+    rows = gapfill.regularize_daily(tables.of_days(raw, pairs), now, seeds=seeds)
+    tables.replace_days(spark, final_path, rows, pairs)
+    return tables.of_days(tables.read_final(spark, final_path), pairs).select(*FINAL_COLUMNS)
+
+
+def days_before(pairs: DataFrame, held: DataFrame) -> DataFrame:
+    """The last day in ``held`` before each of ``pairs``, unless it is one of them (all ``(meter_id, day)``)."""
+    known = held.join(pairs.select("meter_id").distinct(), "meter_id", "left_semi").unionByName(pairs).distinct()
+    w = Window.partitionBy("meter_id").orderBy(DAY)
+    return (known.withColumn("_before", F.lag(DAY).over(w)).join(pairs, ["meter_id", DAY], "left_semi")
+            .where(F.col("_before").isNotNull()).select("meter_id", F.col("_before").alias(DAY))
+            .join(pairs, ["meter_id", DAY], "left_anti"))
 
 
 def incremental_run(spark: SparkSession, responses: DataFrame, meters: DataFrame, raw_path: str,
@@ -164,7 +195,7 @@ def repair_days(spark: SparkSession, repair_list: DataFrame, responses: DataFram
     load_batch(spark, timed, raw_path, workspace, now)
     raw_after = tables.read_raw(spark, raw_path)
     # From the items, not from the rows appended: a rerun after a stop appends nothing.
-    scope = rebuild_scope(timed, raw_after)
+    scope = rebuild_scope(timed, tables.stored_days(spark, raw_path))
     rebuild_days(spark, raw_path, final_path, scope, now)
     held = raw_after.join(wanted.select(DAY).distinct(), DAY, "left_semi").select("meter_id", DAY).distinct()
     return wanted.join(held, ["meter_id", DAY], "left_anti")
@@ -179,10 +210,12 @@ def legacy_merge(spark: SparkSession, legacy: DataFrame, meters: DataFrame, raw_
     """
     workspace = tables.shared_workspace(spark)
     raw = tables.read_raw(spark, raw_path)
-    rows = _stage(earlier_history(legacy_dedupe(legacy), raw, meters), f"{workspace}/history")
-    planned = tables.plan_rebuild(rebuild_scope(rows, raw), raw_path)
-    added = _stage(raw_rows(assign_audit_columns(rows, tables.last_id(spark, raw_path), now)), f"{workspace}/append")
-    tables.append_raw(added, raw_path)
+    begins = tables.history_begins(legacy, raw_path)
+    rows = _stage(earlier_history(legacy_dedupe(legacy), begins, meters), f"{workspace}/history")
+    fresh = _stage(anti_join_new(rows, raw_for_span(raw, rows)), f"{workspace}/new-history")
+    planned = tables.plan_rebuild(rebuild_scope(fresh, tables.stored_days(spark, raw_path)), raw_path)
+    added = _stage(raw_rows(assign_audit_columns(fresh, tables.last_id(spark, raw_path), now)), f"{workspace}/append")
+    tables.append_raw(added, raw_path, rows)
     rebuild_days(spark, raw_path, final_path, planned, now)
     tables.rebuild_finished(planned, raw_path)
     return added.select(*READING_COLUMNS)
@@ -279,6 +312,6 @@ def scheduled_runs_replay(spark: SparkSession, responses: DataFrame, meters: Dat
 
 
 __all__ = [
-    "KEY", "backfill_final", "finish_stopped_run", "incremental_run", "legacy_merge", "load_batch", "rebuild_days", "refresh_range",
+    "KEY", "backfill_final", "finish_stopped_run", "incremental_run", "legacy_merge", "load_batch", "load_into_database", "rebuild_days", "refresh_range",
     "refresh_yesterday", "repair_days", "scheduled_runs_replay", "seed_rows",
 ]

@@ -3,8 +3,11 @@
 Both are Parquet directories partitioned by ``day`` (the calendar date of
 ``timestamp``), so a daily job touches only the partitions of its days and a
 time-range read prunes partitions before it reads a byte. Writers never update
-a file in place: appends add files, replacements overwrite whole day partitions
-through Spark's dynamic partition overwrite, which commits atomically per job.
+a file in place: appends add files, replacements overwrite whole day partitions.
+
+Overwriting a partition deletes its files before the new ones move in. Each replacement is
+therefore written down beside the final table first, with all rows of its days, and the next
+replacement begins by finishing any that a stopped run left half done.
 """
 
 from __future__ import annotations
@@ -15,21 +18,26 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.functions.times import as_date, as_datetime, day_literal, day_of, ntz
+from meterline.functions.times import as_datetime, day_literal, day_of, ntz
 from meterline.schema import DAY, FINAL_COLUMNS, FINAL_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, with_day
 
 RAW_TABLE_SCHEMA = with_day(RAW_SCHEMA)
 FINAL_TABLE_SCHEMA = with_day(FINAL_SCHEMA)
 
 # Subfolders of a raw table holding small rows written at each append: the
-# greatest id appended, and each meter's newest timestamp appended. The next
-# load finds ``last_id``, and the next run each meter's cursor, without scanning
-# the table. Spark's partition discovery ignores names starting with an underscore.
+# greatest id appended, and the newest timestamp of each meter-day. The next load
+# finds ``last_id``, the next run each meter's cursor, and a rebuild the days that
+# hold readings, without scanning the table. Spark's partition discovery ignores
+# names starting with an underscore.
 LOAD_LOG = "_load_log"
-CURSOR_LOG = "_cursor_log"
+DAY_LOG = "_day_log"
 # Meter-days to rebuild after each load, and the runs that have rebuilt theirs.
 REBUILD_LOG = "_rebuild_log"
 REBUILD_DONE = "_rebuild_done"
+# Each meter's first raw day when older history was first merged.
+HISTORY_LOG = "_history_log"
+# Replacements of days of the final table, in its own folder.
+REPLACEMENTS = "_replacements"
 
 
 def shared_workspace(spark: SparkSession) -> str:
@@ -116,21 +124,25 @@ def log_ids(rows: DataFrame, path: str) -> None:
 
 
 def log_cursors(rows: DataFrame, path: str) -> None:
-    """Record each meter's newest timestamp of an append. Written after the rows: after a
-    stop in between, the next run plans from older cursors and skips what is stored."""
-    (rows.groupBy("meter_id").agg(F.max("timestamp").alias("timestamp"))
-     .write.mode("append").parquet(f"{path}/{CURSOR_LOG}"))
+    """Record the newest timestamp of each meter-day of ``rows``, which the table holds by now.
+
+    Written after an append: after a stop in between, the next run plans from older cursors
+    and skips what is stored. It passes its whole batch, so those days are recorded too.
+    """
+    (rows.groupBy("meter_id", day_of("timestamp")).agg(F.max("timestamp").alias("timestamp"))
+     .select("meter_id", "timestamp").write.mode("append").parquet(f"{path}/{DAY_LOG}"))
 
 
 def plan_rebuild(days: DataFrame, path: str) -> DataFrame:
     """Note ``(meter_id, day)`` pairs to rebuild before raw at ``path`` changes; return
     them with those of earlier runs that stopped before rebuilding."""
     spark = days.sparkSession
-    done = [r[0] for r in spark.read.parquet(f"{path}/{REBUILD_DONE}").select("run").distinct().collect()] \
-        if path_exists(spark, f"{path}/{REBUILD_DONE}") else []
     (days.select("meter_id", DAY).distinct().withColumn("run", F.lit(uuid.uuid4().hex))
      .write.mode("append").parquet(f"{path}/{REBUILD_LOG}"))
-    return spark.read.parquet(f"{path}/{REBUILD_LOG}").where(~F.col("run").isin(done))
+    planned = spark.read.parquet(f"{path}/{REBUILD_LOG}")
+    if path_exists(spark, f"{path}/{REBUILD_DONE}"):
+        planned = planned.join(spark.read.parquet(f"{path}/{REBUILD_DONE}"), "run", "left_anti")
+    return planned
 
 
 def rebuild_finished(planned: DataFrame, path: str) -> None:
@@ -139,13 +151,30 @@ def rebuild_finished(planned: DataFrame, path: str) -> None:
 
 
 def cursor_rows(spark: SparkSession, path: str) -> DataFrame:
-    """``meter_id, timestamp``: each meter's newest appended timestamp, from the
-    cursor log (a few rows per meter and run). It answers the same per-meter
-    maximum as the raw table, for planning runs without scanning raw. A table
-    without a cursor log is read itself."""
-    if not path_exists(spark, f"{path}/{CURSOR_LOG}"):
+    """``meter_id, timestamp``: the newest timestamps of meter-days, from the day log (a
+    few rows per meter and run). They have the same per-meter maximum as the raw table, for
+    planning runs without scanning raw. A table without a day log is read itself."""
+    if not path_exists(spark, f"{path}/{DAY_LOG}"):
         return read_raw(spark, path).select("meter_id", "timestamp")
-    return spark.read.parquet(f"{path}/{CURSOR_LOG}")
+    return spark.read.parquet(f"{path}/{DAY_LOG}")
+
+
+def stored_days(spark: SparkSession, path: str) -> DataFrame:
+    """The ``(meter_id, day)`` pairs for which the raw table at ``path`` holds readings."""
+    return cursor_rows(spark, path).select("meter_id", day_of("timestamp").alias(DAY)).distinct()
+
+
+def of_days(table: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The table's rows of the given ``(meter_id, day)`` pairs.
+
+    Their days, a short list whatever the number of meters, select the partitions to read.
+    """
+    return _in_days(table, pairs).join(pairs.select("meter_id", DAY), ["meter_id", DAY], "left_semi")
+
+
+def _in_days(table: DataFrame, pairs: DataFrame) -> DataFrame:
+    days = [r[0] for r in pairs.select(F.col(DAY).cast("string")).distinct().collect()]
+    return table.where(F.col(DAY).cast("string").isin(days))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -171,11 +200,14 @@ def last_id(spark: SparkSession, path: str) -> int:
     return int(value or 0)
 
 
-def append_raw(rows: DataFrame, path: str) -> None:
-    """Append rows that already carry ``id`` and ``created_at``: ids are logged first, cursors last."""
+def append_raw(rows: DataFrame, path: str, batch: DataFrame | None = None) -> None:
+    """Append rows that already carry ``id`` and ``created_at``: ids are logged first, cursors last.
+
+    ``batch``: the rows that ``rows`` were chosen from, all of which are stored afterwards.
+    """
     log_ids(rows, path)
     write_raw(rows, path, mode="append")
-    log_cursors(rows, path)
+    log_cursors(rows if batch is None else batch, path)
 
 
 def write_final(rows: DataFrame, path: str, mode: str = "overwrite", laid_out: bool = False) -> None:
@@ -202,11 +234,12 @@ def replace_range(spark: SparkSession, final_path: str, rows: DataFrame, start,
     Every stored row of any meter inside the range goes, even for meters that
     ``rows`` lacks; rows outside the range stay. Only the day partitions the
     range touches are rewritten: kept rows of those days are unioned with the
-    new rows, staged to the run's workspace (so the overwrite never reads the
+    new rows, written down beside the table (so the overwrite never reads the
     files it replaces), and written back with dynamic partition overwrite. A
     touched day left with no rows at all is overwritten with an empty file.
     Rerunning with the same rows gives the same table.
     """
+    finish_replacements(spark, final_path)
     start_dt, end_dt = as_datetime(start), as_datetime(end)
     first_day = start_dt.date()
     last_day = end_dt.date() if end_dt.time() != _dt.time(0) else end_dt.date() - _dt.timedelta(days=1)
@@ -215,47 +248,79 @@ def replace_range(spark: SparkSession, final_path: str, rows: DataFrame, start,
     kept = current.where((F.col("timestamp") < ntz(start_dt)) | (F.col("timestamp") >= ntz(end_dt)))
     new_rows = rows.where((F.col("timestamp") >= ntz(start_dt)) & (F.col("timestamp") < ntz(end_dt)))
     merged = kept.select(*FINAL_COLUMNS).unionByName(new_rows.select(*FINAL_COLUMNS))
-    _overwrite_days(spark, final_path, merged, first_day, last_day)
+    span = (last_day - first_day).days + 1
+    _overwrite_days(spark, final_path, merged, [(first_day + _dt.timedelta(days=i)).isoformat() for i in range(span)])
 
 
-def replace_days(spark: SparkSession, final_path: str, rows: DataFrame, days: DataFrame,
-                 bounds: tuple | None = None) -> None:
+def replace_days(spark: SparkSession, final_path: str, rows: DataFrame, days: DataFrame) -> None:
     """Replace the final rows of the given ``(meter_id, day)`` pairs with ``rows``.
 
-    Other meters' rows in those days stay. ``days`` must be a bounded set (the
-    days a run planned); the affected day partitions are rewritten as in
-    :func:`replace_range`.
+    Other meters' rows in those days stay. Only partitions of the given days are read and
+    rewritten, as in :func:`replace_range`.
     """
+    finish_replacements(spark, final_path)
     pairs = days.select("meter_id", DAY).distinct()
-    bounds = bounds or pairs.agg(F.min(DAY), F.max(DAY)).first()
-    if bounds[0] is None:
+    touched = [r[0] for r in pairs.select(F.col(DAY).cast("string")).distinct().collect()]
+    if not touched:
         return
-    first_day, last_day = bounds
-    current = read_final(spark, final_path).where(F.col(DAY).between(day_literal(first_day), day_literal(last_day)))
-    touched = current.join(pairs.select(DAY).distinct(), DAY, "left_semi")
-    kept = touched.join(pairs, ["meter_id", DAY], "left_anti")
+    kept = _in_days(read_final(spark, final_path), pairs).join(pairs, ["meter_id", DAY], "left_anti")
     new_rows = _with_day(rows.select(*FINAL_COLUMNS)).join(pairs, ["meter_id", DAY], "left_semi")
-    merged = kept.select(*FINAL_COLUMNS).unionByName(new_rows.select(*FINAL_COLUMNS))
-    _overwrite_days(spark, final_path, merged, first_day, last_day, pairs.select(DAY).distinct())
-
-
-def _overwrite_days(spark: SparkSession, final_path: str, merged: DataFrame,
-                    first_day, last_day, touched_days: DataFrame | None = None) -> None:
-    stage = f"{shared_workspace(spark)}/final-staging"
-    write_final(merged, stage, mode="overwrite")
-    staged = read_final(spark, stage)
-    write_final(staged.drop(DAY), final_path, mode="overwrite", laid_out=True)
-    # Days inside the scope that now hold nothing keep their old files under a
-    # dynamic overwrite, so each is overwritten with an empty file. The list is
-    # bounded by the number of days in the scope.
-    if touched_days is None:
-        span = (last_day - first_day).days + 1
-        touched = [first_day + _dt.timedelta(days=i) for i in range(span)]
-    else:
-        touched = [r[0] for r in touched_days.collect()]
-    present = {r[0] for r in staged.select(DAY).distinct().collect()}
-    for d in sorted(set(touched) - present):
-        empty = spark.createDataFrame([], FINAL_SCHEMA)
-        empty.write.mode("overwrite").parquet(f"{final_path}/{DAY}={as_date(d).isoformat()}")
-    # The staged copy was made above, in this run, and nothing reads it any more.
-    _remove_own_scratch(spark, stage)
+    _overwrite_days(spark, final_path, kept.select(*FINAL_COLUMNS).unionByName(new_rows.select(*FINAL_COLUMNS)), touched)
+
+
+def _overwrite_days(spark: SparkSession, final_path: str, merged: DataFrame, touched: list[str]) -> None:
+    """Make ``merged`` the only rows of the days ``touched``; after a stop, :func:`finish_replacements` does."""
+    entry = f"{final_path}/{REPLACEMENTS}/{uuid.uuid4().hex}"
+    write_final(merged, f"{entry}/rows")
+    # Written last: an entry without its days is not complete, and the table not yet touched.
+    spark.createDataFrame([(d,) for d in touched], f"{DAY} string").coalesce(1).write.parquet(f"{entry}/days")
+    _apply_replacement(spark, final_path, entry)
+    # The entry was made above, in this run, and nothing reads it any more.
+    _remove_own_scratch(spark, entry)
+
+
+def _apply_replacement(spark: SparkSession, final_path: str, entry: str) -> None:
+    rows = read_final(spark, f"{entry}/rows")
+    write_final(rows.drop(DAY), final_path, laid_out=True)
+    # Days that now hold nothing keep their old files under a dynamic overwrite, so each is
+    # overwritten with an empty file.
+    present = {r[0].isoformat() for r in rows.select(DAY).distinct().collect()}
+    touched = {r[0] for r in spark.read.parquet(f"{entry}/days").collect()}
+    for d in sorted(touched - present):
+        spark.createDataFrame([], FINAL_SCHEMA).write.mode("overwrite").parquet(f"{final_path}/{DAY}={d}")
+
+
+def finish_replacements(spark: SparkSession, final_path: str) -> None:
+    """Carry out the replacements that stopped runs wrote down but did not finish.
+
+    Each holds all rows of its days, so applying one again changes nothing. It is then marked
+    as done; only the run that made an entry removes it.
+    """
+    for entry in _subfolders(spark, f"{final_path}/{REPLACEMENTS}"):
+        if path_exists(spark, f"{entry}/days/_SUCCESS") and not path_exists(spark, f"{entry}/done"):
+            _apply_replacement(spark, final_path, entry)
+            spark.range(1).coalesce(1).write.parquet(f"{entry}/done")
+
+
+def _subfolders(spark: SparkSession, path: str) -> list[str]:
+    if not path_exists(spark, path):
+        return []
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hadoop_path)
+    return sorted(f"{path}/{status.getPath().getName()}" for status in found)
+
+
+def history_begins(legacy: DataFrame, path: str) -> DataFrame:
+    """``meter_id`` and ``_begins``: each legacy meter's first raw day before any of its history was merged.
+
+    Written down before the first merge. A merge that stopped half-way leaves raw beginning
+    earlier, and would otherwise take the rest of the history for already known.
+    """
+    spark = legacy.sparkSession
+    log = f"{path}/{HISTORY_LOG}"
+    meters = legacy.select("meter_id").distinct()
+    if path_exists(spark, log):
+        meters = meters.join(spark.read.parquet(log), "meter_id", "left_anti")
+    first = read_raw(spark, path).groupBy("meter_id").agg(F.min(DAY).alias("_begins"))
+    meters.join(first, "meter_id", "left").write.mode("append").parquet(log)
+    return spark.read.parquet(log)

@@ -117,7 +117,7 @@ def stream_late_rebuild(spark: SparkSession, landing_path: str, raw_path: str, f
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         appended = load_epoch(spark, batch, raw_path, state, epoch_id, now)
-        scope = rebuild_scope(appended, tables.read_raw(spark, raw_path))
+        scope = rebuild_scope(appended, tables.stored_days(spark, raw_path))
         scope.write.mode("overwrite").parquet(f"{checkpoint_path}/_scope/epoch={int(epoch_id)}")
         scope = spark.read.parquet(f"{checkpoint_path}/_scope/epoch={int(epoch_id)}")
         rebuild_days(spark, raw_path, final_path, scope, now)

@@ -140,8 +140,8 @@ def test_general_asof_matches_bucket_method(spark, sf001):
     assert general.exceptAll(bucket).count() == 0 and bucket.exceptAll(general).count() == 0
 
 
-@pytest.mark.parametrize("granule", [30, 5, 60])
-def test_general_asof_at_unaligned_instants_matches_brute_force(spark, sf001, granule):
+@pytest.mark.parametrize("period_days", [1, 28, 366])
+def test_general_asof_at_unaligned_instants_matches_brute_force(spark, sf001, period_days):
     raw = spark.read.parquet(f"{sf001}/raw_readings.parquet")
     meters = [r[0] for r in raw.select("meter_id").distinct().orderBy("meter_id").limit(3).collect()]
     raw = raw.where(raw.meter_id.isin(meters))
@@ -155,7 +155,7 @@ def test_general_asof_at_unaligned_instants_matches_brute_force(spark, sf001, gr
     probes.add(("NO-SUCH-METER", T("2025-12-01 00:00")))
     left = spark.createDataFrame(sorted(probes), "meter_id string, at timestamp_ntz")
     got = {(r[0], r[1]): r[2] for r in joins.asof_previous(left, raw, "at", "timestamp", ["id"],
-                                                           granule_minutes=granule).collect()}
+                                                           period_days=period_days).collect()}
     expected = {}
     for m, at in probes:
         before = [(t, i) for mm, t, i in readings if mm == m and t < at]

@@ -49,3 +49,13 @@ def test_range_scan_of_the_day_table_prunes_partitions(spark, sf001, tmp_dir):
     plan = _executed_plan(scan)
     line = next(line for line in plan.split("\n") if "FileScan parquet" in line)
     assert "PartitionFilters: [isnotnull(day" in line and "PushedFilters: [IsNotNull(timestamp)" in line
+
+
+@pytest.mark.parametrize("job", ["daily", "asof"])
+def test_readings_cross_the_network_once(spark, sf001, job):
+    """Besides two small tables: each period's last reading, and the same by meter."""
+    raw = spark.read.parquet(f"{sf001}/raw_readings.parquet")
+    slots = raw.select("meter_id", "timestamp").withColumnRenamed("timestamp", "slot")
+    df = gapfill.regularize_daily(raw, NOW) if job == "daily" else joins.asof_previous(slots, raw, "slot", "timestamp", ["id"])
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 3 and "SortAggregate" not in plan and "Join" not in plan
