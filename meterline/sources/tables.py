@@ -296,13 +296,14 @@ def finish_replacements(spark: SparkSession, final_path: str) -> None:
     Each holds all rows of its days, so applying one again changes nothing. It is then marked
     as done; only the run that made an entry removes it.
     """
-    for entry in _subfolders(spark, f"{final_path}/{REPLACEMENTS}"):
+    for entry in subfolders(spark, f"{final_path}/{REPLACEMENTS}"):
         if path_exists(spark, f"{entry}/days/_SUCCESS") and not path_exists(spark, f"{entry}/done"):
             _apply_replacement(spark, final_path, entry)
             spark.range(1).coalesce(1).write.parquet(f"{entry}/done")
 
 
-def _subfolders(spark: SparkSession, path: str) -> list[str]:
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The paths directly below a folder, in order; none when it does not exist."""
     if not path_exists(spark, path):
         return []
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

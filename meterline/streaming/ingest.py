@@ -1,31 +1,33 @@
 """Structured Streaming: load landed responses into raw, and rebuild touched days.
 
-The landing is read as a file stream (``readStream`` over the landing folder
-with the declared response schema) and each micro-batch is handled in
-``foreachBatch`` with the same batch operators as the scheduled job. State
-lives in the tables, not in a streaming state store: no watermark is used,
-because a watermark would drop old readings that the append-if-absent rule
-still accepts.
-
-Exactly once. ``foreachBatch`` may replay an epoch after a failure. Each epoch
-first stages the rows it will append under ``<state>/append/epoch=<id>``; a replay
-finds them and reuses them instead of recomputing against a raw table that
-already holds them. A replay's append anti-joins the staged rows against raw,
-so a replay after a partial append adds only what is missing. The rebuild
-scope is taken from the staged rows of the whole epoch, so a replay rebuilds
-the same days.
+The landing is read as a file stream (``readStream`` over the landing folder with the
+declared response schema). State lives in the tables, not in a streaming state store: no
+watermark is used, because a watermark would drop old readings that the append-if-absent
+rule still accepts.
+
+Order of arrival. Files reach a stream by modification time, which copying or re-delivery can
+turn around, while the reading that was *fetched* first must win. A micro-batch therefore
+only parses its responses and stages the readings under ``<state>/batch/epoch=<id>``. Once
+the stream has caught up, one load takes all epochs staged since the last one, and picks
+each key's first arrival among them.
+
+Exactly once. A replayed micro-batch overwrites its own stage. A load writes the rows it will
+append under ``<state>/append/load=<last epoch>`` first. After a stop the next run finds them
+and appends only what raw lacks. A load counts as finished when everything that follows from
+it (the rebuild, too) is done; until then each run repeats it.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.operators.loading import assign_audit_columns, new_readings, raw_for_span, raw_rows, rebuild_scope
+from meterline.operators.loading import assign_audit_columns, new_readings, raw_for_span, rebuild_scope
 from meterline.operators.normalize import normalize_readings
 from meterline.plans.jobs import rebuild_days
-from meterline.schema import DAY, KEY, READING_COLUMNS, RESPONSE_SCHEMA
+from meterline.schema import DAY, KEY, RAW_COLUMNS, READING_COLUMNS, RESPONSE_SCHEMA
 from meterline.sources import tables
 from meterline.sources.landing import payload_scan
 
@@ -41,39 +43,67 @@ def read_landing_stream(spark: SparkSession, landing_path: str, files_per_batch:
     return reader.parquet(landing_path)
 
 
-def load_epoch(spark: SparkSession, responses: DataFrame, raw_path: str, state_path: str,
-               epoch_id: int, now) -> DataFrame:
-    """Stage and append one micro-batch's new readings; return the staged rows."""
-    new_stage = f"{state_path}/new/epoch={int(epoch_id)}"
-    append_stage = f"{state_path}/append/epoch={int(epoch_id)}"
+def stage_epoch(responses: DataFrame, state_path: str, epoch_id: int) -> None:
+    """Parse one micro-batch and keep its readings for the next load."""
+    normalize_readings(payload_scan(responses)).write.mode("overwrite").parquet(f"{state_path}/batch/epoch={int(epoch_id)}")
+
+
+def _numbers(spark: SparkSession, path: str) -> list[int]:
+    """The numbers of the complete stages below a folder, such as 3 for ``epoch=3``."""
+    return sorted(int(p.rsplit("=", 1)[1]) for p in tables.subfolders(spark, path) if _exists(spark, f"{p}/_SUCCESS"))
+
+
+def load_staged(spark: SparkSession, raw_path: str, state_path: str, last_epoch: int, now) -> DataFrame:
+    """Append the new readings of all epochs after the last load up to ``last_epoch``; return them.
+
+    A repeated load appends what is missing of the rows it chose before.
+    """
+    append_stage = f"{state_path}/append/load={int(last_epoch)}"
     replay = _exists(spark, f"{append_stage}/_SUCCESS")
     if not replay:
-        batch_stage = f"{state_path}/batch/epoch={int(epoch_id)}"
-        normalize_readings(payload_scan(responses)).write.mode("overwrite").parquet(batch_stage)
-        rows = spark.read.parquet(batch_stage)
-        raw = tables.read_raw(spark, raw_path)
-        fresh = new_readings(rows, raw_for_span(raw, rows))
-        fresh.select(*READING_COLUMNS).write.mode("overwrite").parquet(new_stage)
-        staged = spark.read.parquet(new_stage)
-        with_ids = assign_audit_columns(staged, tables.last_id(spark, raw_path), now)
-        raw_rows(with_ids).write.mode("overwrite").parquet(append_stage)
-        tables.log_ids(spark.read.parquet(append_stage), raw_path)
+        loaded = max((n for n in _numbers(spark, f"{state_path}/append") if n < last_epoch), default=-1)
+        epochs = [n for n in _numbers(spark, f"{state_path}/batch") if loaded < n <= last_epoch]
+        rows = spark.read.option("basePath", f"{state_path}/batch").parquet(*[f"{state_path}/batch/epoch={n}" for n in epochs])
+        fresh = new_readings(rows, raw_for_span(tables.read_raw(spark, raw_path), rows))
+        new_stage = f"{state_path}/new/load={int(last_epoch)}"
+        fresh.select(*READING_COLUMNS, "epoch").write.mode("overwrite").parquet(new_stage)
+        with_ids = assign_audit_columns(spark.read.parquet(new_stage), tables.last_id(spark, raw_path), now)
+        with_ids.select(*RAW_COLUMNS, "epoch").write.mode("overwrite").parquet(append_stage)
     appended = spark.read.parquet(append_stage)
+    rows = appended
     if replay:
-        # An earlier attempt of this epoch may have stopped before logging its
-        # ids or after appending some of the rows. The logs hold maxima, so
-        # logging again is harmless; the anti-join keeps rows from repeating.
-        tables.log_ids(appended, raw_path)
-        raw = tables.read_raw(spark, raw_path)
-        tables.write_raw(appended.join(raw_for_span(raw, appended).select(*KEY), KEY, "left_anti"),
-                         raw_path, mode="append")
-    else:
-        # Staged just now against the current raw table: every row is new.
-        tables.write_raw(appended, raw_path, mode="append")
+        # An earlier attempt may have stopped after appending some of the rows.
+        rows = appended.join(raw_for_span(tables.read_raw(spark, raw_path), appended).select(*KEY), KEY, "left_anti")
+    # The logs hold maxima, so logging again is harmless.
+    tables.log_ids(appended, raw_path)
+    tables.write_raw(rows, raw_path, mode="append")
     tables.log_cursors(appended, raw_path)
     return appended
 
 
+def load_epoch(spark: SparkSession, responses: DataFrame, raw_path: str, state_path: str,
+               epoch_id: int, now) -> DataFrame:
+    """Stage one micro-batch and load it at once; return the rows it adds."""
+    stage_epoch(responses, state_path, epoch_id)
+    return load_staged(spark, raw_path, state_path, epoch_id, now)
+
+
+def _run(spark: SparkSession, landing_path: str, raw_path: str, checkpoint_path: str, now, files_per_batch: int | None,
+         after_load: Callable[[DataFrame, int], None]) -> None:
+    """Stage everything new in the landing, then finish earlier loads and make the next one."""
+    state = f"{checkpoint_path}/_epochs"
+    query = (read_landing_stream(spark, landing_path, files_per_batch).writeStream
+             .foreachBatch(lambda batch, epoch_id: stage_epoch(batch, state, epoch_id))
+             .option("checkpointLocation", f"{checkpoint_path}/stream")
+             .trigger(availableNow=True)
+             .start())
+    query.awaitTermination()
+    loads = {*_numbers(spark, f"{state}/append"), *_numbers(spark, f"{state}/batch")[-1:]}
+    for load in sorted(loads.difference(_numbers(spark, f"{state}/finished"))):
+        after_load(load_staged(spark, raw_path, state, load, now), load)
+        spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{state}/finished/load={load}")
+
+
 def appended_rows(spark: SparkSession, checkpoint_path: str) -> DataFrame:
     """Every row the stream has appended to raw so far, with its ``epoch``."""
     path = f"{checkpoint_path}/_epochs/append"
@@ -90,17 +120,7 @@ def stream_ingest(spark: SparkSession, landing_path: str, raw_path: str, checkpo
     checkpoint and returns; rerunning later resumes from the checkpoint.
     """
     now = now or _dt.datetime.now().replace(microsecond=0)
-    state = f"{checkpoint_path}/_epochs"
-
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        load_epoch(spark, batch, raw_path, state, epoch_id, now)
-
-    query = (read_landing_stream(spark, landing_path, files_per_batch).writeStream
-             .foreachBatch(handle)
-             .option("checkpointLocation", f"{checkpoint_path}/stream")
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    _run(spark, landing_path, raw_path, checkpoint_path, now, files_per_batch, lambda appended, load: None)
 
 
 def stream_late_rebuild(spark: SparkSession, landing_path: str, raw_path: str, final_path: str,
@@ -108,26 +128,18 @@ def stream_late_rebuild(spark: SparkSession, landing_path: str, raw_path: str, f
     """As readings stream into raw, rebuild each touched meter-day and the meter's
     next day with data, so forward-filled slots take the late readings.
 
-    Raw is appended first; then the epoch's rebuild scope (from its staged rows)
-    is rebuilt from raw and replaced in the final table, and recorded under
-    ``<checkpoint>/_scope/epoch=<id>``.
+    Raw is appended first; then the load's rebuild scope (from all rows it chose, so a repeated
+    load has the same) is rebuilt from raw and replaced in the final table, and recorded under
+    ``<checkpoint>/_scope/load=<last epoch>``.
     """
     now = now or _dt.datetime.now().replace(microsecond=0)
-    state = f"{checkpoint_path}/_epochs"
 
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        appended = load_epoch(spark, batch, raw_path, state, epoch_id, now)
-        scope = rebuild_scope(appended, tables.stored_days(spark, raw_path))
-        scope.write.mode("overwrite").parquet(f"{checkpoint_path}/_scope/epoch={int(epoch_id)}")
-        scope = spark.read.parquet(f"{checkpoint_path}/_scope/epoch={int(epoch_id)}")
-        rebuild_days(spark, raw_path, final_path, scope, now)
+    def rebuild(appended: DataFrame, load: int) -> None:
+        path = f"{checkpoint_path}/_scope/load={load}"
+        rebuild_scope(appended, tables.stored_days(spark, raw_path)).write.mode("overwrite").parquet(path)
+        rebuild_days(spark, raw_path, final_path, spark.read.parquet(path), now)
 
-    query = (read_landing_stream(spark, landing_path, files_per_batch).writeStream
-             .foreachBatch(handle)
-             .option("checkpointLocation", f"{checkpoint_path}/stream")
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    _run(spark, landing_path, raw_path, checkpoint_path, now, files_per_batch, rebuild)
 
 
 def rebuilt_scope(spark: SparkSession, checkpoint_path: str) -> DataFrame:

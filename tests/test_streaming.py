@@ -1,7 +1,10 @@
 """Streams give the batch result however the landing is split, and survive restarts."""
 
 import datetime as dt
+import os
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from meterline.operators import gapfill, normalize
@@ -83,3 +86,31 @@ def test_replay_after_a_stop_before_logging_logs_and_appends(spark, sf001, tmp_d
     ingest.load_epoch(spark, responses, stopped_path, state, 0, NOW)
     assert tables.last_id(spark, stopped_path) == staged.agg(F.max("id")).first()[0]
     assert tables.read_raw(spark, stopped_path).count() == tables.read_raw(spark, done_path).count()
+
+
+def test_files_that_come_in_the_wrong_order_give_the_same_rows(spark, sf001, tmp_dir, monkeypatch):
+    _split_landing(spark, sf001, f"{tmp_dir}/landing")
+    files = sorted(Path(f"{tmp_dir}/landing").glob("run=*/*.parquet"))
+    for age, file in enumerate(files):
+        os.utime(file, (1_700_000_000 - age * 3600,) * 2)
+    raw_source = spark.read.parquet(f"{sf001}/raw_readings.parquet")
+    tables.init_raw_table(raw_source, f"{tmp_dir}/batch-raw")
+    items = landing.payload_scan(landing.read_responses(spark, f"{sf001}/api_responses.parquet"))
+    expected = jobs.load_batch(spark, normalize.normalize_readings(items), f"{tmp_dir}/batch-raw", f"{tmp_dir}/w", NOW)
+
+    raw_path, checkpoint = f"{tmp_dir}/raw", f"{tmp_dir}/ckpt"
+    tables.init_raw_table(raw_source, raw_path)
+
+    def run():
+        ingest.stream_ingest(spark, f"{tmp_dir}/landing/run=*", raw_path, checkpoint, NOW, files_per_batch=3)
+
+    # The first run stops after its rows were staged and before they are in the table.
+    with monkeypatch.context() as patch:
+        def stop(*args, **kwargs):
+            raise KeyboardInterrupt
+        patch.setattr(tables, "write_raw", stop)
+        with pytest.raises(KeyboardInterrupt):
+            run()
+    run()
+    added = tables.read_raw(spark, raw_path).join(raw_source, ["meter_id", "timestamp"], "left_anti")
+    assert _rows(added) == _rows(expected) == _rows(ingest.appended_rows(spark, checkpoint))
