@@ -16,9 +16,9 @@ Plan. Raw readings cross the network once, dealt out by meter and period of 28 d
 meter that sends a third of all readings still spreads over tasks. Within a period they are
 sorted by time. A reading whose predecessor lies in another half hour is its half hour's
 winner, and that predecessor is *prev* of the winner's slot and of every empty slot between
-the two. The last reading before a period joins it from a small table (see
-:mod:`meterline.operators.joins`). Slots are generated with ``sequence``/``explode`` inside
-the same stage; no join against the raw table is needed.
+the two. The last reading before a period comes from a small table of each period's last
+reading, taken from the same shuffled rows. Slots are generated with ``sequence``/``explode``
+inside the same stage.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ from meterline.functions.times import (
     step_interval,
     time_bucket,
 )
-from meterline.operators.joins import with_carried_rows
+from meterline.operators.joins import PERIOD_DAYS
 from meterline.schema import DAY, FINAL_COLUMNS, MEASURES
 
 def _segments(raw: DataFrame, seeds: DataFrame | None, segment_start: Column, minutes: int, measures=MEASURES) -> DataFrame:
@@ -46,25 +46,30 @@ def _segments(raw: DataFrame, seeds: DataFrame | None, segment_start: Column, mi
     Columns: ``bucket``; ``first``, its earliest reading, and ``prev``, the meter's latest
     reading before the bucket, both as ``struct<id, timestamp, measures...>``; ``run_start``,
     the first slot of the run of slots that ends at the bucket. Readings with every measure
-    null still count. ``seeds`` are earlier readings that feed ``prev`` but make no slots.
+    null still count; those without a meter id belong to no series. ``seeds`` are earlier
+    readings that feed ``prev`` but make no slots.
 
     ``segment_start`` is evaluated per bucket (its day's midnight, or a range start). The run
     starts after the previous bucket with data when that lies in the same segment, else at
     the segment start.
     """
-    payload = ["id", *measures]
-    rows = raw.select("meter_id", "timestamp", *payload, F.lit(True).alias("_slots"))
+    rows = raw if seeds is None else raw.withColumn("_seed", F.lit(False)).unionByName(seeds.withColumn("_seed", F.lit(True)), allowMissingColumns=True)
+    # Both readers below must read the same rows and columns, or Spark deals readings out twice.
+    rows = (rows.where(F.col("meter_id").isNotNull())
+            .select("meter_id", "timestamp", F.struct("id", "timestamp", *measures, *([] if seeds is None else ["_seed"])).alias("first"),
+                    F.floor(F.unix_date(day_of("timestamp")) / PERIOD_DAYS).alias("_period"))
+            .repartition("meter_id", "_period"))
+    last = rows.groupBy("meter_id", "_period").agg(F.max_by("first", "timestamp").alias("_last"))
+    carried = last.select("meter_id", "_period", F.lag("_last").over(Window.partitionBy("meter_id").orderBy("_period")).alias("_carried"))
+    before = F.lag("first").over(Window.partitionBy("meter_id", "_period").orderBy("timestamp"))
+    rows = rows.withColumn("_before", before).withColumn("bucket", time_bucket("timestamp", minutes))
+    winners = rows.where(F.col("_before").isNull() | (F.col("_before.timestamp") < F.col("bucket")))
     if seeds is not None:
-        rows = rows.unionByName(seeds.select("meter_id", "timestamp", *payload, F.lit(False).alias("_slots")))
-    rows = with_carried_rows(rows.withColumn("_reading", F.lit(True)), payload, "timestamp")
-    rows = rows.select("meter_id", "_period", "timestamp", "_slots", time_bucket("timestamp", minutes).alias("bucket"),
-                       F.struct("id", "timestamp", *measures).alias("first"))
-    w = Window.partitionBy("meter_id", "_period").orderBy("timestamp")
-    rows = rows.withColumns({"prev": F.lag("first").over(w), "_prev_bucket": F.lag("bucket").over(w)})
-    earlier = F.col("_prev_bucket")
+        winners = winners.where(~F.col("first._seed"))
+    winners = winners.join(carried, ["meter_id", "_period"], "left").select("meter_id", "bucket", "first", F.coalesce("_before", "_carried").alias("prev"))
+    earlier = time_bucket("prev.timestamp", minutes)
     start = F.when(earlier.isNull() | (earlier < segment_start), segment_start).otherwise(earlier + step_interval(minutes))
-    return (rows.where(F.col("_slots") & (earlier.isNull() | (earlier != F.col("bucket"))))
-            .select("meter_id", "bucket", "first", "prev", start.alias("run_start")))
+    return winners.select("meter_id", "bucket", "first", "prev", start.alias("run_start"))
 
 
 def _expand(segments: DataFrame, minutes: int) -> DataFrame:
@@ -260,7 +265,7 @@ def gap_runs(raw: DataFrame, minutes: int = STEP_MINUTES) -> DataFrame:
     bucket segments without generating slots. Runs never cross midnight, as
     each day's grid ends on a real reading.
     """
-    seg = daily_segments(raw, None, minutes)
+    seg = daily_segments(raw, None, minutes, measures=[])
     gap_end = F.col("bucket") - step_interval(minutes)
     n = (_minutes_between(F.col("run_start"), F.col("bucket")) / minutes).cast("long")
     return (seg.where(F.col("run_start") < F.col("bucket"))

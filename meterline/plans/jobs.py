@@ -128,10 +128,11 @@ def rebuild_days(spark: SparkSession, raw_path: str, final_path: str, pairs: Dat
     pairs = _stage(pairs.select("meter_id", DAY).distinct(), f"{tables.shared_workspace(spark)}/rebuild-days")
     raw = tables.read_raw(spark, raw_path)
     before = _stage(days_before(pairs, tables.stored_days(spark, raw_path)), f"{tables.shared_workspace(spark)}/days-before")
-    seeds = gapfill.latest_rows(tables.of_days(raw, before), "meter_id", DAY)
-    rows = gapfill.regularize_daily(tables.of_days(raw, pairs), now, seeds=seeds)
-    tables.replace_days(spark, final_path, rows, pairs)
-    return tables.of_days(tables.read_final(spark, final_path), pairs).select(*FINAL_COLUMNS)
+    seeds = gapfill.latest_rows(tables.of_days(raw, before, tables.days_of(before)), "meter_id", DAY)
+    days = tables.days_of(pairs)
+    rows = gapfill.regularize_daily(tables.of_days(raw, pairs, days), now, seeds=seeds)
+    tables.replace_days(spark, final_path, rows, pairs, days)
+    return tables.of_days(tables.read_final(spark, final_path), pairs, days).select(*FINAL_COLUMNS)
 
 
 def days_before(pairs: DataFrame, held: DataFrame) -> DataFrame:

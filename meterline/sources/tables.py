@@ -164,16 +164,17 @@ def stored_days(spark: SparkSession, path: str) -> DataFrame:
     return cursor_rows(spark, path).select("meter_id", day_of("timestamp").alias(DAY)).distinct()
 
 
-def of_days(table: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The table's rows of the given ``(meter_id, day)`` pairs.
+def days_of(pairs: DataFrame) -> list[str]:
+    """The distinct days of ``(meter_id, day)`` pairs: a short list, whatever the number of meters."""
+    return [r[0] for r in pairs.select(F.col(DAY).cast("string")).distinct().collect()]
 
-    Their days, a short list whatever the number of meters, select the partitions to read.
-    """
-    return _in_days(table, pairs).join(pairs.select("meter_id", DAY), ["meter_id", DAY], "left_semi")
+
+def of_days(table: DataFrame, pairs: DataFrame, days: list[str]) -> DataFrame:
+    """The table's rows of the given ``(meter_id, day)`` pairs, whose ``days`` select the partitions to read."""
+    return _in_days(table, days).join(pairs.select("meter_id", DAY), ["meter_id", DAY], "left_semi")
 
 
-def _in_days(table: DataFrame, pairs: DataFrame) -> DataFrame:
-    days = [r[0] for r in pairs.select(F.col(DAY).cast("string")).distinct().collect()]
+def _in_days(table: DataFrame, days: list[str]) -> DataFrame:
     return table.where(F.col(DAY).cast("string").isin(days))
 
 
@@ -252,18 +253,18 @@ def replace_range(spark: SparkSession, final_path: str, rows: DataFrame, start,
     _overwrite_days(spark, final_path, merged, [(first_day + _dt.timedelta(days=i)).isoformat() for i in range(span)])
 
 
-def replace_days(spark: SparkSession, final_path: str, rows: DataFrame, days: DataFrame) -> None:
+def replace_days(spark: SparkSession, final_path: str, rows: DataFrame, days: DataFrame, touched: list[str] | None = None) -> None:
     """Replace the final rows of the given ``(meter_id, day)`` pairs with ``rows``.
 
     Other meters' rows in those days stay. Only partitions of the given days are read and
-    rewritten, as in :func:`replace_range`.
+    rewritten, as in :func:`replace_range`. ``touched``: their distinct days, when known.
     """
     finish_replacements(spark, final_path)
     pairs = days.select("meter_id", DAY).distinct()
-    touched = [r[0] for r in pairs.select(F.col(DAY).cast("string")).distinct().collect()]
+    touched = days_of(pairs) if touched is None else touched
     if not touched:
         return
-    kept = _in_days(read_final(spark, final_path), pairs).join(pairs, ["meter_id", DAY], "left_anti")
+    kept = _in_days(read_final(spark, final_path), touched).join(pairs, ["meter_id", DAY], "left_anti")
     new_rows = _with_day(rows.select(*FINAL_COLUMNS)).join(pairs, ["meter_id", DAY], "left_semi")
     _overwrite_days(spark, final_path, kept.select(*FINAL_COLUMNS).unionByName(new_rows.select(*FINAL_COLUMNS)), touched)
 
@@ -274,19 +275,17 @@ def _overwrite_days(spark: SparkSession, final_path: str, merged: DataFrame, tou
     write_final(merged, f"{entry}/rows")
     # Written last: an entry without its days is not complete, and the table not yet touched.
     spark.createDataFrame([(d,) for d in touched], f"{DAY} string").coalesce(1).write.parquet(f"{entry}/days")
-    _apply_replacement(spark, final_path, entry)
+    _apply_replacement(spark, final_path, entry, touched)
     # The entry was made above, in this run, and nothing reads it any more.
     _remove_own_scratch(spark, entry)
 
 
-def _apply_replacement(spark: SparkSession, final_path: str, entry: str) -> None:
-    rows = read_final(spark, f"{entry}/rows")
-    write_final(rows.drop(DAY), final_path, laid_out=True)
+def _apply_replacement(spark: SparkSession, final_path: str, entry: str, touched: list[str]) -> None:
+    write_final(read_final(spark, f"{entry}/rows").drop(DAY), final_path, laid_out=True)
     # Days that now hold nothing keep their old files under a dynamic overwrite, so each is
     # overwritten with an empty file.
-    present = {r[0].isoformat() for r in rows.select(DAY).distinct().collect()}
-    touched = {r[0] for r in spark.read.parquet(f"{entry}/days").collect()}
-    for d in sorted(touched - present):
+    present = {folder.rsplit("=", 1)[-1] for folder in subfolders(spark, f"{entry}/rows")}
+    for d in sorted(set(touched) - present):
         spark.createDataFrame([], FINAL_SCHEMA).write.mode("overwrite").parquet(f"{final_path}/{DAY}={d}")
 
 
@@ -298,7 +297,7 @@ def finish_replacements(spark: SparkSession, final_path: str) -> None:
     """
     for entry in subfolders(spark, f"{final_path}/{REPLACEMENTS}"):
         if path_exists(spark, f"{entry}/days/_SUCCESS") and not path_exists(spark, f"{entry}/done"):
-            _apply_replacement(spark, final_path, entry)
+            _apply_replacement(spark, final_path, entry, [r[0] for r in spark.read.parquet(f"{entry}/days").collect()])
             spark.range(1).coalesce(1).write.parquet(f"{entry}/done")
 
 

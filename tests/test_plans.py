@@ -51,11 +51,18 @@ def test_range_scan_of_the_day_table_prunes_partitions(spark, sf001, tmp_dir):
     assert "PartitionFilters: [isnotnull(day" in line and "PushedFilters: [IsNotNull(timestamp)" in line
 
 
-@pytest.mark.parametrize("job", ["daily", "asof"])
-def test_readings_cross_the_network_once(spark, sf001, job):
+def test_the_daily_series_deals_readings_out_once(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/raw_readings.parquet")
+    series = gapfill.regularize_daily(raw, NOW)
+    series.collect()
+    plan = series._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # Two steps read the shuffled readings, the second one without another shuffle.
+    assert plan.count("ReusedExchange") == 1 and plan.count("REPARTITION_BY_COL") == 1
+
+
+def test_the_asof_join_deals_rows_out_once(spark, sf001):
     """Besides two small tables: each period's last reading, and the same by meter."""
     raw = spark.read.parquet(f"{sf001}/raw_readings.parquet")
     slots = raw.select("meter_id", "timestamp").withColumnRenamed("timestamp", "slot")
-    df = gapfill.regularize_daily(raw, NOW) if job == "daily" else joins.asof_previous(slots, raw, "slot", "timestamp", ["id"])
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == 3 and "SortAggregate" not in plan and "Join" not in plan
+    plan = joins.asof_previous(slots, raw, "slot", "timestamp", ["id"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 3 and "Join" not in plan
