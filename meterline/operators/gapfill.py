@@ -12,7 +12,7 @@ Semantics (per meter):
 * Each measure is ``coalesce(winner, prev)``; the slot is flagged
   ``Is_Interpolated`` iff it has no winner.
 
-Plan. Raw readings cross the network once, dealt out by meter and period of 28 days, so a
+Plan. Raw readings cross the network once, dealt out by meter and week, so a
 meter that sends a third of all readings still spreads over tasks. Within a period they are
 sorted by time. A reading whose predecessor lies in another half hour is its half hour's
 winner, and that predecessor is *prev* of the winner's slot and of every empty slot between

@@ -1,7 +1,7 @@
 """The backward as-of join: for each left row, the latest right row strictly before it.
 
 Spark has no as-of join operator, and a correlated ``LATERAL ... LIMIT 1`` plans as a
-nested-loop join. Here both sides are dealt out once, by meter and *period* (28 days by
+nested-loop join. Here both sides are dealt out once, by meter and *period* (a week by
 default), and a running value within each period finds the latest right row. What happened
 before a period comes from a small table of each period's last right row: the latest one of
 earlier periods joins the period as a row of its own. No task holds more than one meter's
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-PERIOD_DAYS = 28
+PERIOD_DAYS = 7
 
 
 def with_carried_rows(rows: DataFrame, payload: list[str], time: str, by: str = "meter_id", period_days: int = PERIOD_DAYS) -> DataFrame:

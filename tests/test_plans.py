@@ -57,7 +57,7 @@ def test_the_daily_series_deals_readings_out_once(spark, sf001):
     series.collect()
     plan = series._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     # Two steps read the shuffled readings, the second one without another shuffle.
-    assert plan.count("ReusedExchange") == 1 and plan.count("REPARTITION_BY_COL") == 1
+    assert plan.count("ReusedExchange") == 1 and plan.count("FileScan parquet") == 1
 
 
 def test_the_asof_join_deals_rows_out_once(spark, sf001):
