@@ -162,7 +162,7 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_init(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the typed raw table (partitioned by day, with its id and cursor logs)
+    """Create the typed raw table (partitioned by day, with its id and day logs)
     from the stored readings, and an empty final table; return raw as stored."""
     _, raw_path, _ = _workspace_tables(spark, data_dir)
     return tables.read_raw(spark, raw_path).select(*RAW_COLUMNS)

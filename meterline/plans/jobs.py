@@ -194,12 +194,10 @@ def repair_days(spark: SparkSession, repair_list: DataFrame, responses: DataFram
         .write.mode("overwrite").parquet(f"{workspace}/rejects")
     timed = rows.where(F.col("timestamp").isNotNull())
     load_batch(spark, timed, raw_path, workspace, now)
-    raw_after = tables.read_raw(spark, raw_path)
     # From the items, not from the rows appended: a rerun after a stop appends nothing.
     scope = rebuild_scope(timed, tables.stored_days(spark, raw_path))
     rebuild_days(spark, raw_path, final_path, scope, now)
-    held = raw_after.join(wanted.select(DAY).distinct(), DAY, "left_semi").select("meter_id", DAY).distinct()
-    return wanted.join(held, ["meter_id", DAY], "left_anti")
+    return wanted.join(tables.stored_days(spark, raw_path), ["meter_id", DAY], "left_anti")
 
 
 def legacy_merge(spark: SparkSession, legacy: DataFrame, meters: DataFrame, raw_path: str,

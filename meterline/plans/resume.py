@@ -26,7 +26,7 @@ def resume_plan(meters: DataFrame, raw: DataFrame, today, start=DEFAULT_START,
     ``lookback_days=1`` is the current schedule (re-reads the day before the
     newest stored day, whose readings may still have been arriving);
     ``lookback_days=0`` is the older one. ``raw`` needs only ``meter_id`` and
-    ``timestamp``: the raw table itself, or its cursor log.
+    ``timestamp``: the raw table itself, or its day log.
     """
     hwm = high_water_mark(meters, raw)
     first = F.coalesce(F.date_sub(F.col("latest_day"), int(lookback_days)), F.lit(as_date(start)))
