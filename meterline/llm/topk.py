@@ -1,15 +1,19 @@
 """Exact top-k search by inner product with multi-resolution segment statistics.
 
-A vector is cut into segments, each summed up by its mean and deviation. For two vectors
+Vectors are turned to the main axes of the candidates they meet, which changes no product.
+A segment of axes is summed up by its mean and deviation. For two vectors
 ``<q, x> <= sum of width * (mean_q * mean_x + dev_q * dev_x)`` over the segments, which is
-the same as a lower bound of their distance. Bounds from few wide segments discard most
-candidates, bounds from more segments discard most of the rest, and only survivors are
-compared component by component. Nothing that could be among the best is discarded.
+the same as a lower bound of their distance. The coarsest level has one segment. Each finer
+one splits leading axes off, one to a segment, where the mean is the component itself, so a
+level only adds to the sums of the one before. A candidate is discarded as soon as its bound
+is below the query's ``k``-th best score so far. Survivors of all levels are compared
+component by component. Nothing that could be among the best is discarded.
 
 Queries and candidates are dealt into blocks, and every pair of a query block and a
 candidate block is one small group. Vectors that are null, empty or hold null or non-finite
 components take no part. Shorter vectors count as filled up with zeros. Ties go to the
 smaller id; repeated ids are separate candidates, but never answer a query of their own id.
+Without queries or candidates the result is empty. Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -23,45 +27,61 @@ from pyspark.sql import functions as F
 
 from meterline.llm.vectors import matrix, usable
 
-SEGMENTS = (4, 16)
-BLOCK_ROWS = 2_048
+LEVELS = (0, 1 / 8, 1 / 2, 7 / 8)  # shares of the axes that have a segment of their own
+BLOCK_ROWS = 8_192
+PART_ROWS = 2_048
 
 
-def segment_statistics(x: np.ndarray, segments: int) -> np.ndarray:
-    """Means and deviations of each row's segments, scaled so that a product of rows is the bound."""
-    parts = np.array_split(x, min(segments, x.shape[1]), axis=1)
-    width = np.sqrt([p.shape[1] for p in parts])
-    return np.hstack([np.stack([p.mean(1) for p in parts], 1) * width, np.stack([p.std(1) for p in parts], 1) * width])
+def segment_statistics(x: np.ndarray) -> np.ndarray:
+    """Mean and deviation of each row, scaled so that a product of two rows bounds the segment's."""
+    return np.stack([x.mean(1), x.std(1)], 1) * math.sqrt(x.shape[1])
+
+
+def survivors(q: np.ndarray, x: np.ndarray, bar: np.ndarray, alive: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of ``q`` and ``x`` of the pairs in ``alive`` whose bounds reach the query's bar at every level."""
+    rows, columns = np.arange(len(q)), np.arange(len(x))
+    known, done = np.zeros(alive.shape), 0
+    for level in LEVELS:
+        axes = int(level * q.shape[1])
+        known += q[rows, done:axes] @ x[columns, done:axes].T
+        alive &= known + segment_statistics(q[rows, axes:]) @ segment_statistics(x[columns, axes:]).T >= bar[rows, None]
+        done = axes
+        # Queries and candidates without a pair left are not looked at again.
+        r, c = alive.any(1), alive.any(0)
+        if not (r.all() and c.all()):
+            rows, columns, alive, known = rows[r], columns[c], alive[r][:, c], known[r][:, c]
+    qi, xi = np.nonzero(alive)
+    return rows[qi], columns[xi]
 
 
 def best_pairs(q: np.ndarray, q_ids: np.ndarray, x: np.ndarray, x_ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row of ``q``, row of ``x`` and score of each query's ``k`` best candidates (ties at the last place kept)."""
-    slack = 1e-9 * (np.linalg.norm(q, axis=1)[:, None] * np.linalg.norm(x, axis=1).max(initial=0) + 1)
-    bound = segment_statistics(q, SEGMENTS[0]) @ segment_statistics(x, SEGMENTS[0]).T + slack
-    bound[q_ids[:, None] == x_ids[None, :]] = -np.inf
-    # The candidates of the best bounds are compared first; their k-th score is the bar to pass.
-    first = np.argpartition(-bound, min(2 * k, len(x) - 1), axis=1)[:, : 2 * k]
-    scores = np.einsum("qd,qcd->qc", q, x[first])
-    scores[np.isneginf(np.take_along_axis(bound, first, 1))] = -np.inf
-    bar = np.sort(scores, 1)[:, -k] if first.shape[1] >= k else np.full(len(q), -np.inf)
-    alive = (bound >= bar[:, None]) & ~np.isneginf(bound)
-    for segments in SEGMENTS[1:]:
-        np.matmul(segment_statistics(q, segments), segment_statistics(x, segments).T, out=bound)
-        bound += slack
-        alive &= bound >= bar[:, None]
-    if alive.mean() > 0.02:
-        # With many survivors one product of the matrices is quicker than fetching them pair by pair.
-        np.matmul(q, x.T, out=bound)
-        alive &= bound >= bar[:, None]
-        qi, xi = np.nonzero(alive)
-        exact = bound[qi, xi]
-    else:
-        qi, xi = np.nonzero(alive)
-        exact = np.einsum("pd,pd->p", q[qi], x[xi])
-    order = np.lexsort((x_ids[xi], -exact, qi))
-    qi, xi, exact = qi[order], xi[order], exact[order]
-    place = np.arange(len(qi)) - np.searchsorted(qi, qi)
-    return qi[place < k], xi[place < k], exact[place < k]
+    """Row of ``q``, row of ``x`` and score of each query's ``k`` best candidates.
+
+    Candidates come in parts, the first ones small, so that the bar is high before most of them are met.
+    """
+    axes = np.linalg.eigh(x.T @ x)[1][:, ::-1]
+    q_turned, x_turned = q @ axes, x @ axes
+    slack = 1e-9 * (np.linalg.norm(q, axis=1) * np.linalg.norm(x, axis=1).max(initial=0) + 1)
+    bar = np.full(len(q), -np.inf)
+    best = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+    start, size = 0, 8 * k
+    while start < len(x):
+        part = slice(start, start + size)
+        found = [best]
+        for first in range(0, len(q), PART_ROWS):
+            some = slice(first, first + PART_ROWS)
+            qi, xi = survivors(q_turned[some], x_turned[part], (bar - slack)[some], q_ids[some, None] != x_ids[None, part])
+            qi, xi = qi + first, xi + start
+            scores = [np.einsum("pd,pd->p", q[qi[i : i + 65_536]], x[xi[i : i + 65_536]]) for i in range(0, len(qi), 65_536)]
+            found.append((qi, xi, np.concatenate([np.zeros(0), *scores])))
+        qi, xi, scores = (np.concatenate(column) for column in zip(*found))
+        order = np.lexsort((x_ids[xi], -scores, qi))
+        qi, xi, scores = qi[order], xi[order], scores[order]
+        place = np.arange(len(qi)) - np.searchsorted(qi, qi)
+        best = qi[place < k], xi[place < k], scores[place < k]
+        bar[qi[place == k - 1]] = scores[place == k - 1]
+        start, size = start + size, min(2 * size, PART_ROWS)
+    return best
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int, scale: int = 256, block_rows: int = BLOCK_ROWS) -> DataFrame:

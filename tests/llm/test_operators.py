@@ -93,6 +93,10 @@ def test_vectors_equal_brute_force(spark):
     found = {r.vec_id: r for r in neardup_vectors.near_duplicates(vectors).collect()}
     got, wanted = np.array([found[k].n_links for k in range(201)]), linked.sum(1) - 1
     assert (got <= wanted).all() and got.sum() >= 0.9 * wanted.sum() > 0
+    smallest = linked.argmax(1)
+    while (smallest != np.where(linked, smallest, 201).min(1)).any():
+        smallest = np.where(linked, smallest, 201).min(1)
+    assert [(found[k].component_id, found[k].kept) for k in range(201)] == [(r, r == k) for k, r in enumerate(smallest)]
     assert all((found[k].n_links, found[k].component_id, found[k].kept) == (0, k, True) for k in range(201, 206))
 
     whole = np.floor(256 * np.vstack([x, np.zeros(16)]))
@@ -105,6 +109,35 @@ def test_vectors_equal_brute_force(spark):
     assert sorted(map(tuple, best.collect())) == expected
 
 
+@pytest.mark.parametrize("axes", [1, 3, 40])
+def test_best_pairs_equal_a_full_product(axes):
+    rng = np.random.default_rng(axes)
+    x = np.floor(rng.normal(size=(5_000, 40)) * 20)
+    x[:, axes:] = 0
+    x[3_000:3_050] = x[7]
+    ids = rng.permutation(5_000)
+    q, q_ids = x[:60], ids[:60]
+    product = q @ x.T
+    product[np.arange(60), np.arange(60)] = -np.inf
+    expected = np.lexsort((np.broadcast_to(ids, product.shape), -product), axis=1)[:, :5]
+    qi, xi, scores = topk.best_pairs(q, q_ids, x, ids, 5)
+    assert (qi == np.repeat(np.arange(60), 5)).all() and (xi == expected.ravel()).all()
+    assert (scores == product[qi, xi]).all()
+
+
+def test_vectors_link_after_sharing_pivots(spark):
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(3_000, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    aside = rng.normal(size=x.shape)
+    aside -= (aside * x).sum(1)[:, None] * x
+    copies = 0.982 * x + math.sqrt(1 - 0.982**2) * aside / np.linalg.norm(aside, axis=1)[:, None]
+    rows = [(k, v, 0) for k, v in enumerate(np.vstack([x, copies]).tolist())]
+    found = neardup_vectors.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert all(r.component_id in (r.vec_id, r.vec_id - 3_000) and r.n_links <= 1 for r in found)
+    assert sum(r.n_links for r in found) >= 0.98 * 6_000
+
+
 def test_vectors_of_rare_lengths_link_beyond_the_sample(spark):
     many = 3 * neardup_vectors.SAMPLE_ROWS
     parts = F.array(*(F.rand(k) - 0.5 for k in range(12)))
