@@ -1,21 +1,22 @@
 """Near-duplicate vectors by a pivot-permutation index.
 
 A vector is described by its nearest reference points (pivots) in order. An inverted list
-holds the vectors of one label that have a pivot among their nearest; vectors that share
-a pivot are compared exactly. The pivots come from a bounded sample, but every vector
-is indexed. A pair that meets in several lists is counted in the first one only. Long lists
+holds the vectors of one label that have a pivot among their nearest. Two vectors of a list
+are compared exactly only if they share at least ``SHARED`` pivots, and only in the first
+list that holds both. The pivots come from a bounded sample, but every vector is indexed.
+Vectors of a length with fewer pivots than that must share them all, which they do. Long lists
 are cut into chunks, and every pair of chunks is a group of its own, so that no task holds
 a whole list and no pair is left out. A group returns each vector's number of links and a
 link to the smallest vector it reaches there, never the pairs themselves.
 
 Equal vectors of a label are compared as one. Vectors that are null, empty, zero or hold
 null or non-finite components, and those without a label, link with nothing; vectors of
-different lengths do not link.
+different lengths do not link. Rows that repeat a ``vec_id`` each count as a vector. An empty
+table gives an empty result, and other columns are ignored.
 """
 
 from __future__ import annotations
 
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,10 +26,12 @@ from meterline.llm.components import components, local_roots
 from meterline.llm.tables import map_batches, new_folder, stored
 from meterline.llm.vectors import matrix, usable
 
-PIVOTS = 48  # at most 62: the pivots of a vector are kept as bits of a long
+PIVOTS = 62  # at most 62: the pivots of a vector are kept as bits of a long
 NEAREST = 6
+SHARED = 3
 SAMPLE_ROWS = 4_096
 CHUNK_ROWS = 2_048
+COMPARED_PAIRS = 16_384
 
 
 def choose_pivots(sample: np.ndarray, n: int) -> np.ndarray:
@@ -101,14 +104,19 @@ def _links(classes: DataFrame, threshold: float) -> DataFrame:
         x = _unit(matrix(rows["embedding"]))
         left, right = np.flatnonzero(chunk == i), np.flatnonzero(chunk == j)
         lower = np.int64((1 << pivot) - 1)
+        shared = min(SHARED, int(np.bitwise_count(bits[0])))
         a, b = [np.zeros(0, int)], [np.zeros(0, int)]
         for first in range(0, len(left), 256):
             part = left[first : first + 256]
-            p, q = np.nonzero(x[part] @ x[right].T >= threshold)
+            common = bits[part, None] & bits[None, right]
+            p, q = np.nonzero((np.bitwise_count(common) >= shared) & (common & lower == 0))
             p, q = part[p], right[q]
-            # Once for each pair: in the first list that both are in.
-            keep = (bits[p] & bits[q] & lower == 0) & ((p < q) if i == j else True)
-            a.append(p[keep]), b.append(q[keep])
+            if i == j:
+                p, q = p[p < q], q[p < q]
+            for at in range(0, len(p), COMPARED_PAIRS):
+                some = slice(at, at + COMPARED_PAIRS)
+                near = np.einsum("pd,pd->p", x[p[some]], x[q[some]]) >= threshold
+                a.append(p[some][near]), b.append(q[some][near])
         a, b = np.concatenate(a), np.concatenate(b)
         ids = rows["id"].to_numpy()
         links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
