@@ -102,3 +102,28 @@ def test_range_refresh_equals_the_range_operator(spark, tmp_dir, start):
     begin, end = f"2026-01-07 {start}:00", "2026-01-08 00:00:00"
     found = jobs.refresh_range(spark, raw, final, begin, end, NOW).collect()
     assert found and sorted(found, key=lambda r: r.timestamp) == gapfill.regularize_range(raw, begin, end, NOW).orderBy("timestamp").collect()
+
+
+@pytest.mark.parametrize("lookback_days", [0, 1])
+def test_only_a_look_back_loads_late_readings_of_the_day_before(spark, tmp_dir, lookback_days):
+    raw, final = _new_tables(spark, tmp_dir)
+    meters = spark.createDataFrame([("M1",)], "meter_id string")
+    early = [("M1", d, _body(_item(f"{d}T00:00:05"))) for d in DAYS[:2]]
+    late = [("M1", d, _body(_item(f"{d}T05:00:05"))) for d in DAYS]
+    jobs.incremental_run(spark, _responses(spark, early), meters, raw, final, DAYS[1], NOW, DAYS[0], lookback_days)
+    counts = jobs.incremental_run(spark, _responses(spark, early + late), meters, raw, final, DAYS[2], NOW, DAYS[0], lookback_days)
+    assert sorted(r.day for r in counts.collect()) == DAYS[1 - lookback_days:]
+    assert len(_state(spark, raw, final)[0]) == 4 + lookback_days
+
+
+def test_refreshing_yesterday_replaces_that_day_only(spark, tmp_dir):
+    times = [f"{d} {h}:10:00" for d in DAYS for h in ("03", "04")]
+    rows = [{"id": n, "meter_id": "M1", "timestamp": dt.datetime.fromisoformat(t), "created_at": NOW, "power_total": float(n)} for n, t in enumerate(times)]
+    readings = spark.createDataFrame([tuple(r.get(f) for f in RAW_SCHEMA.fieldNames()) for r in rows], RAW_SCHEMA)
+    _, final = _new_tables(spark, tmp_dir)
+    before = NOW - dt.timedelta(days=1)
+    jobs.backfill_final(spark, readings.where("id != 3"), final, before)
+    jobs.refresh_yesterday(spark, readings, final, DAYS[2], NOW)
+    found = tables.read_final(spark, final).collect()
+    assert {(r.day, r.created_at) for r in found} == {(DAYS[0], before), (DAYS[1], NOW), (DAYS[2], before)}
+    assert [r.power_total for r in found if r.timestamp == dt.datetime(2026, 1, 8, 4)] == [3.0]
