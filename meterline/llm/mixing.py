@@ -72,6 +72,8 @@ def mix(
     ``position`` (0 to 1) is where in the run the document's block begins; ordering by it
     interleaves the sources. Give either ``repetition_limit`` (most epochs of any source) or
     ``target_entropy`` (natural logarithm; the largest exponent is 1, the shares as found).
+    A budget that no mixture can fill within the limit raises ``ValueError``. An empty table
+    gives an empty result.
     """
     if (repetition_limit is None) == (target_entropy is None):
         raise ValueError("give either repetition_limit or target_entropy")
@@ -81,6 +83,8 @@ def mix(
     total, least, most = sources.agg(F.sum("tokens"), F.min("tokens"), F.max("tokens")).first()
     if total is None:
         return docs.withColumns({"epoch": F.lit(0), "position": F.lit(0.0)})
+    if repetition_limit is not None and (budget_tokens or total) > repetition_limit * total:
+        raise ValueError(f"{budget_tokens or total} tokens can't be read from {total} within {repetition_limit} epochs")
     sources = sources.withColumn("share", F.col("tokens") / total)
 
     def epochs(share: float, exponent: float, powers: float) -> float:

@@ -176,6 +176,14 @@ def test_mixing_reads_every_document_within_the_limit(spark):
     assert abs(halves["large"] - 100) <= 25 and abs(halves[None] - 100) <= 25
 
 
+def test_mixing_rejects_a_budget_beyond_the_limit(spark):
+    docs = _docs(spark, ["w " * 10] * 20)
+    assert mixing.mix(docs, repetition_limit=1.5, budget_tokens=300, block_tokens=10).count() > 20
+    for limit, budget in ((1.5, 301), (0.5, None)):
+        with pytest.raises(ValueError):
+            mixing.mix(docs, repetition_limit=limit, budget_tokens=budget)
+
+
 def test_mixed_documents_come_in_the_order_of_reading(spark):
     docs = _docs(spark, ["w " * 20] * 300, "large").union(_docs(spark, ["w " * 20] * 30, "small").withColumn("doc_id", F.col("doc_id") + 1000))
     mixed = entrypoints.mixed_documents(spark, docs, "")
