@@ -65,11 +65,18 @@ def round_half_even_exact(x, places: int = 2) -> Column:
     Decimal formatting rounds the exact value, so the result is the double nearest
     to the correctly rounded decimal. Infinities (a phase mean of huge values can
     overflow) and NaN are returned unchanged, since they have no decimal text.
+
+    Formatting is slow, and only needed near a tie. Below 1e11 the scaled value is off by less
+    than 2e-5, so when it lies further than 1e-4 from a tie, its nearest whole number is right.
     """
     pattern = "0." + "0" * places if places > 0 else "0"
     value = _col(x)
-    rounded = F.call_function("format_number", value, F.lit(pattern)).cast("double")
-    return F.when(F.abs(value) < F.lit(float("inf")), rounded).otherwise(value)
+    unit = F.lit(float(10 ** places))
+    scaled = value * unit
+    clear = (F.abs(scaled) < F.lit(1e11)) & (F.abs(scaled - F.rint(scaled)) < F.lit(0.4999))
+    exact = F.call_function("format_number", value, F.lit(pattern)).cast("double")
+    return (F.when(clear, F.rint(scaled) / unit)
+            .when(F.abs(value) < F.lit(float("inf")), exact).otherwise(value))
 
 
 def round_half_up(x, places: int = 2) -> Column:

@@ -43,9 +43,14 @@ def raw_for_span(raw: DataFrame, rows: DataFrame) -> DataFrame:
     The list of days is short whatever the number of rows. As text it holds any year, and
     with a day-partitioned raw table it prunes every other partition before the scan.
     """
-    touched = rows.select(day_of("timestamp").cast("string")).distinct().collect()
     day = F.col(DAY) if DAY in raw.columns else day_of("timestamp")
-    return raw.where(day.cast("string").isin([r[0] for r in touched if r[0] is not None]))
+    return raw.where(day.cast("string").isin(touched_days(rows)))
+
+
+def touched_days(rows: DataFrame) -> list[str]:
+    """The calendar days of the rows' times, as text; untimed rows have none."""
+    days = rows.select(day_of("timestamp").cast("string")).distinct().collect()
+    return [r[0] for r in days if r[0] is not None]
 
 
 def new_readings(batch: DataFrame, raw: DataFrame) -> DataFrame:
@@ -143,4 +148,5 @@ def earlier_history(legacy: DataFrame, begins: DataFrame, meters: DataFrame) ->
 __all__ = [
     "ARRIVAL_ORDER", "MEASURES", "anti_join_new", "assign_audit_columns", "classify_batch",
     "dedupe_first_arrival", "earlier_history", "new_readings", "raw_for_span", "raw_rows", "rebuild_scope",
+    "touched_days",
 ]

@@ -58,13 +58,26 @@ def shared_workspace(spark: SparkSession) -> str:
     return f"{base.rstrip('/')}/meterline-{uuid.uuid4().hex[:12]}"
 
 
-def read_raw(spark: SparkSession, path: str) -> DataFrame:
-    """Read a raw table written by :func:`write_raw` (with its ``day`` partition)."""
-    return spark.read.schema(RAW_TABLE_SCHEMA).parquet(path)
+def read_raw(spark: SparkSession, path: str, days: list[str] | None = None) -> DataFrame:
+    """Read a raw table written by :func:`write_raw` (with its ``day`` partition).
 
+    ``days``: the only days to read. No other day's folder is then listed, which for a long
+    history takes longer than reading a few days.
+    """
+    return _read_table(spark, path, RAW_TABLE_SCHEMA, days)
+
+
+def read_final(spark: SparkSession, path: str, days: list[str] | None = None) -> DataFrame:
+    """Read a final table, or only the given days of it, as :func:`read_raw` does."""
+    return _read_table(spark, path, FINAL_TABLE_SCHEMA, days)
 
-def read_final(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(FINAL_TABLE_SCHEMA).parquet(path)
+
+def _read_table(spark: SparkSession, path: str, schema, days: list[str] | None) -> DataFrame:
+    reader = spark.read.schema(schema)
+    if days is None:
+        return reader.parquet(path)
+    wanted = {f"{DAY}={d}" for d in days}
+    return reader.option("basePath", path).parquet(*[f for f in subfolders(spark, path) if f.rsplit("/", 1)[-1] in wanted])
 
 
 def table_scan(raw: DataFrame, start=None, end=None) -> DataFrame:
@@ -171,11 +184,8 @@ def days_of(pairs: DataFrame) -> list[str]:
 
 def of_days(table: DataFrame, pairs: DataFrame, days: list[str]) -> DataFrame:
     """The table's rows of the given ``(meter_id, day)`` pairs, whose ``days`` select the partitions to read."""
-    return _in_days(table, days).join(pairs.select("meter_id", DAY), ["meter_id", DAY], "left_semi")
-
-
-def _in_days(table: DataFrame, days: list[str]) -> DataFrame:
-    return table.where(F.col(DAY).cast("string").isin(days))
+    in_days = table.where(F.col(DAY).cast("string").isin(days))
+    return in_days.join(pairs.select("meter_id", DAY), ["meter_id", DAY], "left_semi")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -264,7 +274,7 @@ def replace_days(spark: SparkSession, final_path: str, rows: DataFrame, days: Da
     touched = days_of(pairs) if touched is None else touched
     if not touched:
         return
-    kept = _in_days(read_final(spark, final_path), touched).join(pairs, ["meter_id", DAY], "left_anti")
+    kept = read_final(spark, final_path, touched).join(pairs, ["meter_id", DAY], "left_anti")
     new_rows = _with_day(rows.select(*FINAL_COLUMNS)).join(pairs, ["meter_id", DAY], "left_semi")
     _overwrite_days(spark, final_path, kept.select(*FINAL_COLUMNS).unionByName(new_rows.select(*FINAL_COLUMNS)), touched)
 
